@@ -16,10 +16,30 @@ from pyspark.sql import functions as F
 # Dimensions up to this many rows are shipped whole to every task.
 MAX_BROADCAST_ROWS = 2_000_000
 
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast if it holds at most ``max_rows`` rows."""
-    n = dim.limit(max_rows + 1).count()
+# Row counts already checked in this process, by (application, plan hash, bound).
+_CHECKED: dict[tuple[str, int, int], int] = {}
+_CHECKED_LIMIT = 512
+
+
+def _bounded_count(dim: DataFrame, max_rows: int, remember: bool) -> int:
+    if not remember:
+        return dim.limit(max_rows + 1).count()
+    key = (dim.sparkSession.sparkContext.applicationId, dim.semanticHash(), max_rows)
+    if key not in _CHECKED:
+        if len(_CHECKED) >= _CHECKED_LIMIT:
+            _CHECKED.clear()
+        _CHECKED[key] = dim.limit(max_rows + 1).count()
+    return _CHECKED[key]
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, remember: bool = False) -> DataFrame:
+    """``dim`` marked for broadcast if it holds at most ``max_rows`` rows.
+
+    The count stops at ``max_rows + 1`` rows. With ``remember`` (reference
+    tables that a session reads many times but does not rewrite) the count is
+    kept per logical plan, so each dimension is checked once per session.
+    """
+    n = _bounded_count(dim, max_rows, remember)
     return F.broadcast(dim) if n <= max_rows else dim
 
 
@@ -32,7 +52,7 @@ def join_dimension(
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Equi-join facts to a dimension on exact key text."""
-    d = bounded_broadcast(dim, max_broadcast_rows)
+    d = bounded_broadcast(dim, max_broadcast_rows, remember=True)
     return facts.join(d, facts[fact_key] == d[dim_key], how)
 
 
