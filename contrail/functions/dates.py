@@ -30,3 +30,8 @@ def utc_year_month_index(ts: Column | str) -> Column:
     """Month index of an instant, taken in UTC whatever the session time zone."""
     local = F.to_utc_timestamp(as_column(ts), F.current_timezone())
     return F.year(local) * F.lit(12) + F.month(local) - F.lit(1)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(as_column(ts), F.current_timezone()))

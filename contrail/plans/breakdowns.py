@@ -483,6 +483,42 @@ FROM flight_raw GROUP BY Year, Origin
 """
 
 
+def diverted_flight_rates(facts: DataFrame) -> DataFrame:
+    """Diversion measures per carrier, origin and year: the other disruption the facts record.
+
+    ``percent_diverted`` is diverted rows over all rows of the group, as
+    cancellation rates are; ``percent_diverted_flown`` leaves cancelled rows
+    out of the denominator, since a cancelled flight cannot divert.
+    """
+    g = facts.groupBy("Year", "UniqueCarrier", "Origin").agg(
+        F.count(F.lit(1)).alias("nb_fligts"),
+        F.count_if(F.col("Diverted") == 1).alias("nb_diverted"),
+        F.count_if(F.col("Cancelled") == 0).alias("nb_flown"),
+    )
+    return g.select(
+        F.col("Year").alias("year"),
+        "UniqueCarrier",
+        "Origin",
+        "nb_fligts",
+        "nb_flown",
+        "nb_diverted",
+        rate("nb_diverted", "nb_fligts").alias("percent_diverted"),
+        F.when(F.col("nb_flown") > 0, rate("nb_diverted", "nb_flown")).alias("percent_diverted_flown"),
+    )
+
+
+DIVERTED_FLIGHT_RATES_SQL = """
+SELECT Year AS year, UniqueCarrier, Origin, count(*) AS nb_fligts,
+       count(*) FILTER (WHERE Cancelled = 0) AS nb_flown,
+       count(*) FILTER (WHERE Diverted = 1) AS nb_diverted,
+       count(*) FILTER (WHERE Diverted = 1) / count(*) * 100 AS percent_diverted,
+       CASE WHEN count(*) FILTER (WHERE Cancelled = 0) > 0
+            THEN count(*) FILTER (WHERE Diverted = 1) / count(*) FILTER (WHERE Cancelled = 0) * 100 END
+         AS percent_diverted_flown
+FROM flight_raw GROUP BY Year, UniqueCarrier, Origin
+"""
+
+
 # ---------------------------------------------------------------- stored-table forms
 
 
@@ -544,3 +580,7 @@ def on_time_performance_from_tables(spark: SparkSession, data_dir: str) -> DataF
 
 def taxi_out_by_airport_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxi_out_by_airport(tables.flights(spark, data_dir))
+
+
+def diverted_flight_rates_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diverted_flight_rates(tables.flights(spark, data_dir))

@@ -21,6 +21,7 @@ CASES = [
     (B.tail_day_rotation_from_tables, B.TAIL_DAY_ROTATION_SQL),
     (B.on_time_performance_from_tables, B.ON_TIME_PERFORMANCE_SQL),
     (B.taxi_out_by_airport_from_tables, B.TAXI_OUT_BY_AIRPORT_SQL),
+    (B.diverted_flight_rates_from_tables, B.DIVERTED_FLIGHT_RATES_SQL),
 ]
 
 
