@@ -122,7 +122,5 @@ def weighted_page_rank(
         x = new
         if delta is None or delta < tolerance:
             break
-    total = x.agg(F.sum("x").alias("t")).select(F.lit(1).alias("__k"), "t")
-    return x.select("code", "x", F.lit(1).alias("__k")).join(F.broadcast(total), on="__k").select(
-        "code", (F.col("x") / F.col("t")).alias("score")
-    )
+    total = x.agg(F.sum("x")).collect()[0][0]
+    return x.select("code", (F.col("x") / F.lit(total)).alias("score"))

@@ -16,7 +16,7 @@ Each estimate is a built-in Spark aggregate with a stated error:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.parsing import exact_int
@@ -66,8 +66,8 @@ def route_heavy_hitters(facts: DataFrame, phi: float = 0.005) -> DataFrame:
         .groupBy("Origin", "Dest")
         .agg(F.count(F.lit(1)).alias("est_flights"))
     )
-    total = F.sum("est_flights").over(Window.partitionBy())
-    return routes.withColumn("__n", total).where(F.col("est_flights") > F.lit(phi) * F.col("__n")).drop("__n")
+    total = routes.agg(F.sum("est_flights")).scalar()
+    return routes.where(F.col("est_flights") > F.lit(phi) * total)
 
 
 ROUTE_HEAVY_HITTERS_SQL = """

@@ -30,6 +30,11 @@ from contrail.streaming.runner import batch_folder, delivery_stream, each_batch,
 KEY = ["Year", "Month", "Origin", "UniqueCarrier"]
 
 
+def _same_month(year, month):
+    """Join condition against the touched months; a NULL Month is a month of its own."""
+    return (year == F.col("__y")) & month.eqNullSafe(F.col("__m"))
+
+
 class StreamingSummary:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -70,10 +75,12 @@ class StreamingSummary:
             .partitionBy("source_file")
             .parquet(self.contrib)
         )
-        touched = self.spark.read.parquet(recorded)
+        touched = bounded_broadcast(
+            self.spark.read.parquet(recorded).select(F.col("Year").alias("__y"), F.col("Month").alias("__m"))
+        )
+        contrib = self.spark.read.parquet(self.contrib)
         recomputed = (
-            self.spark.read.parquet(self.contrib)
-            .join(bounded_broadcast(touched), on=["Year", "Month"], how="left_semi")
+            contrib.join(touched, _same_month(contrib["Year"], contrib["Month"]), how="left_semi")
             .groupBy(*KEY)
             .agg(F.sum("c").alias("nb_cancelled"), F.sum("n").alias("nb_fligts"))
             .withColumn("percent_cancelled", percent_cancelled())
@@ -81,9 +88,8 @@ class StreamingSummary:
             .withColumnRenamed("Year", "year")
             .select(*SUMMARY_NAMES)
         )
-        kept = self._previous(batch_id).join(
-            bounded_broadcast(touched.withColumnRenamed("Year", "year")), on=["year", "Month"], how="left_anti"
-        )
+        previous = self._previous(batch_id)
+        kept = previous.join(touched, _same_month(previous["year"], previous["Month"]), how="left_anti")
         kept.select(*SUMMARY_NAMES).unionByName(recomputed).write.mode("overwrite").parquet(
             batch_folder(self.versions, batch_id)
         )
