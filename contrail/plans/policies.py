@@ -30,15 +30,34 @@ WHERE NOT EXISTS (SELECT 1 FROM {rules} r WHERE r.principal = %(p)s)
    OR a.state IN (SELECT r.state FROM {rules} r WHERE r.principal = %(p)s)
 """
 
+# The same filter when unlisted principals are denied: only listed states are visible.
+_FILTERED_DENY = """
+SELECT f.*, a.state, a.airport
+FROM {facts} f JOIN {airports} a ON f.Origin = a.iata
+WHERE a.state IN (SELECT r.state FROM {rules} r WHERE r.principal = %(p)s)
+"""
+
+
+def _filter_sql(allow_unlisted: bool) -> str:
+    return _FILTERED if allow_unlisted else _FILTERED_DENY
+
 
 def secured_flights(
-    spark: SparkSession, facts: DataFrame, airports: DataFrame, rules: DataFrame, principal: str | None = None
+    spark: SparkSession,
+    facts: DataFrame,
+    airports: DataFrame,
+    rules: DataFrame,
+    principal: str | None = None,
+    allow_unlisted: bool = True,
 ) -> DataFrame:
-    """Flights with origin state and airport name, as ``principal`` (default: the reader) may see them."""
+    """Flights with origin state and airport name, as ``principal`` (default: the reader) may see them.
+
+    ``allow_unlisted=False`` denies by default: a principal without rules sees no rows.
+    """
     p = "current_user()" if principal is None else ":principal"
     args = None if principal is None else {"principal": principal}
     out = spark.sql(
-        _FILTERED % {"p": p},
+        _filter_sql(allow_unlisted) % {"p": p},
         args=args,
         facts=facts.select(*FACT_NAMES),
         airports=airports.select("iata", "state", "airport"),
@@ -47,9 +66,14 @@ def secured_flights(
     return out.select(*FACT_NAMES, "state", "airport")
 
 
-def create_secured_view(spark: SparkSession, view: str, facts_table: str, airports_table: str, rules_table: str) -> None:
+def create_secured_view(
+    spark: SparkSession, view: str, facts_table: str, airports_table: str, rules_table: str,
+    allow_unlisted: bool = True,
+) -> None:
     """Store the filter as a view over catalog tables, evaluated for each reader."""
-    body = _FILTERED.format(facts=facts_table, airports=airports_table, rules=rules_table) % {"p": "current_user()"}
+    body = _filter_sql(allow_unlisted).format(facts=facts_table, airports=airports_table, rules=rules_table) % {
+        "p": "current_user()"
+    }
     cols = ", ".join(FACT_NAMES + ["state", "airport"])
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {cols} FROM ({body})")
 
@@ -62,7 +86,9 @@ def secured_flights_preview(
     return secured_flights(spark, facts, airports, rules, principal).limit(n)
 
 
-def principal_visible_counts(facts: DataFrame, airports: DataFrame, rules: DataFrame) -> DataFrame:
+def principal_visible_counts(
+    facts: DataFrame, airports: DataFrame, rules: DataFrame, allow_unlisted: bool = True
+) -> DataFrame:
     """How many joined flight rows each listed principal can see, plus any unlisted one (NULL).
 
     The joined flights are counted per state once; each principal's count is
@@ -82,7 +108,8 @@ def principal_visible_counts(facts: DataFrame, airports: DataFrame, rules: DataF
         .groupBy("principal")
         .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("visible_rows"))
     )
-    everyone = per_state.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("visible_rows")).select(
+    unlisted_rows = F.coalesce(F.sum("n"), F.lit(0)) if allow_unlisted else F.lit(0)
+    everyone = per_state.agg(unlisted_rows.cast("bigint").alias("visible_rows")).select(
         F.lit(None).cast("string").alias("principal"), "visible_rows"
     )
     return visible.unionByName(everyone)

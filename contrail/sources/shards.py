@@ -6,11 +6,13 @@ carriage return, split on commas, and type each field by position with
 built-in expressions, so it runs inside whole-stage code generation and
 scales with the number of lines, not the number of files.
 
-* A line whose first field is exactly ``Year`` is a header and is dropped.
+* A line whose first field is exactly ``Year`` is a header and is dropped
+  (unless the caller asks to keep headers as rows).
 * A line without exactly 31 fields is malformed and goes to quarantine.
 * An int field holds the integer it spells exactly, else NULL.
 * A string field is kept as is, except that an empty field is NULL and a
-  field wholly enclosed in double quotes loses them; ``NA`` stays text.
+  field wholly enclosed in double quotes loses them; ``NA`` stays text
+  unless the caller asks for it to be read as NULL.
 """
 
 from __future__ import annotations
@@ -31,17 +33,20 @@ def line_fields(line: Column | str = "line") -> Column:
     return F.split(F.regexp_replace(c, "\r\\z", ""), ",", -1)
 
 
-def _string_field(v: Column) -> Column:
+def _string_field(v: Column, na_as_null: bool = False) -> Column:
     quoted = v.startswith('"') & v.endswith('"') & (F.length(v) >= 2)
+    empty = v == F.lit("")
+    if na_as_null:
+        empty = empty | (v == F.lit("NA"))
     return (
-        F.when(v == F.lit(""), F.lit(None).cast("string"))
+        F.when(empty, F.lit(None).cast("string"))
         .when(quoted, v.substr(F.lit(2), F.length(v) - F.lit(2)))
         .otherwise(v)
     )
 
 
-def _typed(v: Column, kind: str) -> Column:
-    return exact_int(v) if kind == "int" else _string_field(v)
+def _typed(v: Column, kind: str, na_as_null: bool = False) -> Column:
+    return exact_int(v) if kind == "int" else _string_field(v, na_as_null)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -49,11 +54,22 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", line_fields("line")).withColumn("field_count", F.size("fields"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Typed flight rows from well-formed, non-header shard lines (one row per line)."""
+def parse_lines(lines: DataFrame, drop_header: bool = True, na_as_null: bool = False) -> DataFrame:
+    """Typed flight rows from well-formed shard lines (one row per line).
+
+    ``drop_header=False`` keeps header lines as rows, the way a plain
+    positional CSV scan reads them (int columns NULL, text columns holding
+    the column names). ``na_as_null=True`` also reads a text field that is
+    exactly ``NA`` as NULL; it is off by default because ``NA`` can be a
+    real two-letter code.
+    """
     f = with_fields(lines)
-    good = f.where((F.col("field_count") == FIELD_COUNT) & (F.col("fields")[0] != F.lit(HEADER_FIRST_FIELD)))
-    typed = [_typed(F.col("fields")[i], kind).alias(name) for i, (name, kind) in enumerate(SOURCE_COLUMNS)]
+    good = f.where(F.col("field_count") == FIELD_COUNT)
+    if drop_header:
+        good = good.where(F.col("fields")[0] != F.lit(HEADER_FIRST_FIELD))
+    typed = [
+        _typed(F.col("fields")[i], kind, na_as_null).alias(name) for i, (name, kind) in enumerate(SOURCE_COLUMNS)
+    ]
     return good.select(*typed, "source_file", "line_no", "arrived_at").select(*PARSED_NAMES)
 
 

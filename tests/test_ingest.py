@@ -46,6 +46,17 @@ def test_parse_types_fields_and_drops_headers(spark):
     assert sorted((m.line_no, m.field_count) for m in malformed_lines(lines).collect()) == [(3, 1), (4, 4)]
 
 
+def test_parse_can_keep_headers_and_read_na_as_null(spark):
+    t = dt.datetime(1995, 4, 3)
+    lines = _lines(spark, [("f1", 1, HEADER, t), ("f1", 2, ROW.format(d=1), t)])
+    from contrail.sources.shards import parse_lines
+
+    raw = sorted(parse_lines(lines, drop_header=False).collect(), key=lambda r: r.line_no)
+    assert [(r.line_no, r.Year, r.UniqueCarrier) for r in raw] == [(1, None, "UniqueCarrier"), (2, 1995, "AA")]
+    (r,) = parse_lines(lines, na_as_null=True).collect()
+    assert (r.DepTime, r.ArrDelay, r.CancellationCode, r.TailNum) == (None, None, None, "N1")
+
+
 def test_schema_inference_reads_first_shard(spark, sf_small):
     out = {r.position: (r.column_name, r.inferred_type) for r in I.infer_shard_schema_from_tables(spark, sf_small).collect()}
     assert len(out) == 31

@@ -38,3 +38,14 @@ def test_preview_is_a_sub_multiset(spark, sf_small):
 def test_visible_counts_match_sql(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same_rows(P.principal_visible_counts_from_tables(spark, d), d, P.PRINCIPAL_VISIBLE_COUNTS_SQL)
+
+
+def test_deny_by_default_hides_everything_from_unlisted_principals(spark, odd_dir):
+    inputs = _inputs(spark, odd_dir)
+    assert P.secured_flights(spark, *inputs, principal="nobody@example.org", allow_unlisted=False).count() == 0
+    listed = "analyst02@example.org"
+    assert rows_of_spark(P.secured_flights(spark, *inputs, principal=listed, allow_unlisted=False)) == rows_of_spark(
+        P.secured_flights(spark, *inputs, principal=listed)
+    )
+    counts = {r.principal: r.visible_rows for r in P.principal_visible_counts(*inputs, allow_unlisted=False).collect()}
+    assert counts[None] == 0 and counts[listed] > 0
