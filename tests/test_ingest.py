@@ -91,3 +91,34 @@ def test_incremental_load_equals_latest_delivery_parse(spark, sf_small):
     want = rows_of_spark(parse_lines(snapshot(lines, time_col="arrived_at")).select(*PARSED_NAMES))
     got = rows_of_spark(I.incremental_shard_load_from_tables(spark, sf_small).select(*PARSED_NAMES))
     assert got == want
+
+
+def test_shard_files_read_by_position_like_their_lines(spark, scratch):
+    import os
+
+    from contrail.sources.files import read_shard_files, sample_shard_schema
+    from contrail.sources.schema import SOURCE_NAMES
+    from contrail.sources.shards import parse_lines
+
+    shard_a = [HEADER, ROW.format(d=1), ROW.format(d=2)]
+    shard_b = [ROW.format(d=3), ROW.format(d=3).replace("AA", "NA")]
+    folder = os.path.join(scratch, "landed")
+    os.makedirs(folder)
+    for name, body in (("a.csv", shard_a), ("b.csv", shard_b + ["1995,3,4,5"])):
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write("\n".join(body) + "\n")
+    got = read_shard_files(spark, folder)
+    assert got.columns == SOURCE_NAMES + ["source_file", "ingested_at"]
+    t = dt.datetime(1995, 4, 3)
+    lines = _lines(spark, [("f", i, text, t) for i, text in enumerate(shard_a + shard_b, start=1)])
+    good = got.where("CRSArrTime IS NOT NULL").select(*SOURCE_NAMES)
+    assert rows_of_spark(good) == rows_of_spark(parse_lines(lines).select(*SOURCE_NAMES))
+    (short,) = got.where("CRSArrTime IS NULL").collect()  # the truncated line: missing fields are NULL
+    assert (short.Year, short.Month, short.DayofMonth, short.DayOfWeek, short.UniqueCarrier) == (1995, 3, 4, 5, None)
+    assert {r.source_file.rsplit("/", 1)[-1] for r in got.select("source_file").distinct().collect()} == {"a.csv",
+                                                                                                         "b.csv"}
+    raw = read_shard_files(spark, folder, drop_header=False)
+    assert raw.count() == got.count() + 1
+    inferred = sample_shard_schema(spark, os.path.join(folder, "a.csv"))
+    assert [f.name for f in inferred.fields] == SOURCE_NAMES
+    assert inferred["Year"].dataType.simpleString() == "int"
