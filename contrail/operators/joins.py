@@ -1,7 +1,7 @@
 """Joins of the fact table to its small dimensions.
 
-A dimension is broadcast only after its row count has been checked against a
-bound; beyond the bound the join stays a shuffle join, where adaptive
+A dimension is broadcast only after its row count and estimated size have been
+checked against bounds; beyond either bound the join stays a shuffle join, where adaptive
 execution splits the partitions of hot keys (one hub airport carries about a
 tenth of all flights). Keys compare as exact text: case and blanks matter,
 unmatched fact rows drop out and a key with k dimension rows multiplies its
@@ -10,37 +10,65 @@ facts k times, as an inner equi-join does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-# Dimensions up to this many rows are shipped whole to every task.
+# Dimensions up to this many rows, and this many estimated bytes, are shipped whole to every task.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
-# Row counts already checked in this process, by (application, plan hash, bound).
-_CHECKED: dict[tuple[str, int, int], int] = {}
+# Sizes already checked in this process, by (application, plan hash, bound).
+_CHECKED: dict[tuple[str, int, int], tuple[int, int]] = {}
 _CHECKED_LIMIT = 512
 
 
-def _bounded_count(dim: DataFrame, max_rows: int, remember: bool) -> int:
+def row_bytes(df: DataFrame) -> Column:
+    """An estimate of one row's size: text and binary by their bytes, nested values as JSON, others 8."""
+    parts = [F.lit(16)]
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (StringType, BinaryType)):
+            parts.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif isinstance(f.dataType, (ArrayType, MapType, StructType)):
+            parts.append(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)))
+        else:
+            parts.append(F.lit(8))
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    return total.cast("long")
+
+
+def _measure(dim: DataFrame, max_rows: int) -> tuple[int, int]:
+    """Rows and estimated bytes of ``dim``, reading at most ``max_rows + 1`` rows."""
+    head = dim.limit(max_rows + 1)
+    r = head.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(row_bytes(head)), F.lit(0)).alias("b")).collect()[0]
+    return int(r.n), int(r.b)
+
+
+def _bounded_size(dim: DataFrame, max_rows: int, remember: bool) -> tuple[int, int]:
     if not remember:
-        return dim.limit(max_rows + 1).count()
+        return _measure(dim, max_rows)
     key = (dim.sparkSession.sparkContext.applicationId, dim.semanticHash(), max_rows)
     if key not in _CHECKED:
         if len(_CHECKED) >= _CHECKED_LIMIT:
             _CHECKED.clear()
-        _CHECKED[key] = dim.limit(max_rows + 1).count()
+        _CHECKED[key] = _measure(dim, max_rows)
     return _CHECKED[key]
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, remember: bool = False) -> DataFrame:
-    """``dim`` marked for broadcast if it holds at most ``max_rows`` rows.
+def bounded_broadcast(
+    dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, remember: bool = False, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """``dim`` marked for broadcast if it holds at most ``max_rows`` rows and ``max_bytes`` estimated bytes.
 
-    The count stops at ``max_rows + 1`` rows. With ``remember`` (reference
-    tables that a session reads many times but does not rewrite) the count is
+    The check reads at most ``max_rows + 1`` rows. With ``remember`` (reference
+    tables that a session reads many times but does not rewrite) the result is
     kept per logical plan, so each dimension is checked once per session.
     """
-    n = _bounded_count(dim, max_rows, remember)
-    return F.broadcast(dim) if n <= max_rows else dim
+    n, size = _bounded_size(dim, max_rows, remember)
+    return F.broadcast(dim) if n <= max_rows and size <= max_bytes else dim
 
 
 def join_dimension(

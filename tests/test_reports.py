@@ -87,3 +87,18 @@ def test_dimension_join_is_broadcast(spark, sf_small):
 def test_dashboard_datasets_cover_five_widgets(spark, sf_small):
     widgets = {r.widget for r in R.dashboard_datasets_from_tables(spark, sf_small).collect()}
     assert {"total_flights", "flights_in_year", "worst_airports", "heatmap", "rank_chart"} <= widgets
+
+
+def test_broadcast_needs_both_the_row_and_the_byte_bound(spark):
+    from contrail.operators.joins import bounded_broadcast
+
+    dim = spark.createDataFrame([("AA", "x" * 100), ("BB", None), ("CC", "y")], "code string, name string")
+
+    def hinted(df):
+        return "strategy=broadcast" in plan_text(df, "extended")
+
+    assert hinted(bounded_broadcast(dim))
+    assert not hinted(bounded_broadcast(dim, max_rows=2))
+    # 3 rows x 16 overhead + 6 code bytes + 101 name bytes = 155 estimated bytes
+    assert hinted(bounded_broadcast(dim, max_bytes=155))
+    assert not hinted(bounded_broadcast(dim, max_bytes=154))
