@@ -23,18 +23,24 @@ from contrail.operators.joins import join_dimension
 from contrail.sources import tables
 from contrail.sources.schema import FACT_NAMES
 
+# The rule depends only on the airport's state and the reader, so it filters the
+# airports before the join; the facts then meet a small, already-filtered dimension.
 _FILTERED = """
 SELECT f.*, a.state, a.airport
-FROM {facts} f JOIN {airports} a ON f.Origin = a.iata
-WHERE NOT EXISTS (SELECT 1 FROM {rules} r WHERE r.principal = %(p)s)
-   OR a.state IN (SELECT r.state FROM {rules} r WHERE r.principal = %(p)s)
+FROM {facts} f JOIN (
+  SELECT a.iata, a.state, a.airport FROM {airports} a
+  WHERE NOT EXISTS (SELECT 1 FROM {rules} r WHERE r.principal = %(p)s)
+     OR a.state IN (SELECT r.state FROM {rules} r WHERE r.principal = %(p)s)
+) a ON f.Origin = a.iata
 """
 
 # The same filter when unlisted principals are denied: only listed states are visible.
 _FILTERED_DENY = """
 SELECT f.*, a.state, a.airport
-FROM {facts} f JOIN {airports} a ON f.Origin = a.iata
-WHERE a.state IN (SELECT r.state FROM {rules} r WHERE r.principal = %(p)s)
+FROM {facts} f JOIN (
+  SELECT a.iata, a.state, a.airport FROM {airports} a
+  WHERE a.state IN (SELECT r.state FROM {rules} r WHERE r.principal = %(p)s)
+) a ON f.Origin = a.iata
 """
 
 
