@@ -9,7 +9,8 @@ written so that replaying a micro-batch is harmless:
   partitions of the files it delivers (dynamic partition overwrite), which
   removes a re-delivered file's earlier counts in the same write.
 * ``touched``: the months a batch affects (those of the files' old and new
-  counts), recorded before ``contrib`` changes so a replay still knows them.
+  counts), recorded per attempt before ``contrib`` changes so a replay still
+  knows them.
 * ``summary``: one version per micro-batch. Untouched months are carried
   over from the previous version; touched months are recomputed from
   ``contrib`` and re-ranked, so keys left without rows disappear.
@@ -17,6 +18,8 @@ written so that replaying a micro-batch is harmless:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,12 +66,11 @@ class StreamingSummary:
         if path_exists(self.spark, self.contrib):
             old = self.spark.read.parquet(self.contrib).join(bounded_broadcast(files), "source_file", "left_semi")
             months = months.unionByName(old.select("Year", "Month"))
-        touched_now = [tuple(r) for r in months.where(F.col("Year").isNotNull()).distinct().collect()]
+        # Each attempt at this batch records its months in a folder of its own; the
+        # batch's touched months are those of all its attempts, so a replay after
+        # ``contrib`` already changed still knows the months of the files' old counts.
         recorded = batch_folder(self.touched, batch_id)
-        if path_exists(self.spark, recorded):
-            touched_now = list({*touched_now, *[tuple(r) for r in self.spark.read.parquet(recorded).collect()]})
-        touched = self.spark.createDataFrame(touched_now, "Year int, Month int")
-        touched.write.mode("overwrite").parquet(recorded)
+        months.where(F.col("Year").isNotNull()).distinct().write.parquet(f"{recorded}/attempt={uuid.uuid4().hex}")
         (
             new_contrib.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -76,7 +78,9 @@ class StreamingSummary:
             .parquet(self.contrib)
         )
         touched = bounded_broadcast(
-            self.spark.read.parquet(recorded).select(F.col("Year").alias("__y"), F.col("Month").alias("__m"))
+            self.spark.read.parquet(recorded)
+            .select(F.col("Year").alias("__y"), F.col("Month").alias("__m"))
+            .distinct()
         )
         contrib = self.spark.read.parquet(self.contrib)
         recomputed = (
