@@ -67,8 +67,15 @@ def bounded_broadcast(
     tables that a session reads many times but does not rewrite) the result is
     kept per logical plan, so each dimension is checked once per session.
     """
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows, remember, max_bytes) else dim
+
+
+def fits_broadcast(
+    dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, remember: bool = False, max_bytes: int = MAX_BROADCAST_BYTES
+) -> bool:
+    """True if ``dim`` holds at most ``max_rows`` rows and ``max_bytes`` estimated bytes (see ``bounded_broadcast``)."""
     n, size = _bounded_size(dim, max_rows, remember)
-    return F.broadcast(dim) if n <= max_rows and size <= max_bytes else dim
+    return n <= max_rows and size <= max_bytes
 
 
 def join_dimension(

@@ -19,14 +19,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators.joins import join_dimension
+from contrail.operators.joins import fits_broadcast, join_dimension
 from contrail.sources import tables
 from contrail.sources.schema import FACT_NAMES
 
 # The rule depends only on the airport's state and the reader, so it filters the
 # airports before the join; the facts then meet a small, already-filtered dimension.
+# {hint} names the airports as the broadcast side once their size has been checked.
 _FILTERED = """
-SELECT f.*, a.state, a.airport
+SELECT {hint}f.*, a.state, a.airport
 FROM {facts} f JOIN (
   SELECT a.iata, a.state, a.airport FROM {airports} a
   WHERE NOT EXISTS (SELECT 1 FROM {rules} r WHERE r.principal = %(p)s)
@@ -36,7 +37,7 @@ FROM {facts} f JOIN (
 
 # The same filter when unlisted principals are denied: only listed states are visible.
 _FILTERED_DENY = """
-SELECT f.*, a.state, a.airport
+SELECT {hint}f.*, a.state, a.airport
 FROM {facts} f JOIN (
   SELECT a.iata, a.state, a.airport FROM {airports} a
   WHERE a.state IN (SELECT r.state FROM {rules} r WHERE r.principal = %(p)s)
@@ -44,8 +45,14 @@ FROM {facts} f JOIN (
 """
 
 
-def _filter_sql(allow_unlisted: bool) -> str:
-    return _FILTERED if allow_unlisted else _FILTERED_DENY
+def _filter_sql(allow_unlisted: bool, airports: DataFrame) -> str:
+    """The filter's SQL text, broadcasting the airports when they are within the broadcast bound.
+
+    Without the hint the planner compares size estimates only, and a fact
+    table below its broadcast threshold could be shipped to every task instead.
+    """
+    hint = "/*+ BROADCAST(a) */ " if fits_broadcast(airports, remember=True) else ""
+    return (_FILTERED if allow_unlisted else _FILTERED_DENY).replace("{hint}", hint)
 
 
 def secured_flights(
@@ -62,11 +69,12 @@ def secured_flights(
     """
     p = "current_user()" if principal is None else ":principal"
     args = None if principal is None else {"principal": principal}
+    codes = airports.select("iata", "state", "airport")
     out = spark.sql(
-        _filter_sql(allow_unlisted) % {"p": p},
+        _filter_sql(allow_unlisted, codes) % {"p": p},
         args=args,
         facts=facts.select(*FACT_NAMES),
-        airports=airports.select("iata", "state", "airport"),
+        airports=codes,
         rules=rules.select("principal", "state"),
     )
     return out.select(*FACT_NAMES, "state", "airport")
@@ -76,8 +84,12 @@ def create_secured_view(
     spark: SparkSession, view: str, facts_table: str, airports_table: str, rules_table: str,
     allow_unlisted: bool = True,
 ) -> None:
-    """Store the filter as a view over catalog tables, evaluated for each reader."""
-    body = _filter_sql(allow_unlisted).format(facts=facts_table, airports=airports_table, rules=rules_table) % {
+    """Store the filter as a view over catalog tables, evaluated for each reader.
+
+    Whether the airports are broadcast is decided from their size when the view is stored.
+    """
+    codes = spark.table(airports_table).select("iata", "state", "airport")
+    body = _filter_sql(allow_unlisted, codes).format(facts=facts_table, airports=airports_table, rules=rules_table) % {
         "p": "current_user()"
     }
     cols = ", ".join(FACT_NAMES + ["state", "airport"])
