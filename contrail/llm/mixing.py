@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.frames import quoted
+from contrail.session import cut_lineage
 from contrail.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -83,10 +84,11 @@ def draw_copies(
         F.col("source").isNull().alias("source_missing"),
         F.coalesce("source", F.lit("")).alias("source_name"),
     )
-    rows = rows.withColumn("length_class", F.floor(F.log2(F.col("size") + 1) * 8)).withColumn(
-        "slot", F.pmod(F.xxhash64("id", "size"), F.lit(slots))
+    # Keys that cannot be NULL spare the join below a filter, which would count the words again.
+    rows = rows.withColumn("length_class", F.coalesce(F.floor(F.log2(F.col("size") + 1) * 8), F.lit(0))).withColumn(
+        "slot", F.coalesce(F.pmod(F.xxhash64("id", "size"), F.lit(slots)), F.lit(0))
     )
-    counts = rows.groupBy(*_BLOCK).agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("words"))
+    counts = cut_lineage(rows.groupBy(*_BLOCK).agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("words")))
     sizes = counts.groupBy("source_missing", "source_name").agg(F.sum("words").alias("source_size"))
     along = Window.partitionBy("source_missing", "source_name").orderBy("length_class", "slot")
     # The offset and the ranks stay exact in a double: 20 bits after the point, up to 32 before it.
