@@ -37,6 +37,12 @@ def number_of(table: pa.Table, column: str = "part") -> int:
     return table.column(column)[0].as_py()
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, sorted."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def bucketed(values: np.ndarray, buckets: int) -> Iterable[tuple[int, np.ndarray]]:
     """Positions of ``values`` by the bucket they belong to, in their order."""
     owner = (values % np.uint64(buckets)).astype(np.int64)
@@ -57,8 +63,8 @@ def ask(part: int, keys: np.ndarray, buckets: int) -> pa.Table:
 def _answer(table: pa.Table) -> pa.Table:
     sent = [np.frombuffer(k.as_py(), np.uint64) for k in table.column("keys")]
     keys = np.sort(np.concatenate(sent))
-    shared = np.unique(keys[1:][keys[1:] == keys[:-1]])
-    answers = [own[np.isin(own, shared)].tobytes() for own in sent]
+    shared = distinct(keys[1:][keys[1:] == keys[:-1]])
+    answers = [own[among(own, shared)].tobytes() for own in sent]
     return pa.Table.from_arrays([table.column("bucket"), table.column("part"), pa.array(answers, pa.binary())], schema=_KEYS)
 
 
@@ -72,6 +78,11 @@ def answers(table: pa.Table) -> np.ndarray:
     return np.sort(np.concatenate([np.zeros(0, np.uint64)] + [np.frombuffer(k.as_py(), np.uint64) for k in table.column("keys")]))
 
 
+def shared_keys(table: pa.Table, own: np.ndarray) -> np.ndarray:
+    """All of a part's ``own`` keys that occur more than once in the corpus, sorted."""
+    return np.sort(np.concatenate([answers(table), repeated(own)]))
+
+
 def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Which ``values`` are in the sorted array ``known``."""
     if not len(known):
@@ -82,4 +93,4 @@ def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 def repeated(values: np.ndarray) -> np.ndarray:
     """The values that occur more than once, sorted."""
     values = np.sort(values)
-    return np.unique(values[1:][values[1:] == values[:-1]])
+    return distinct(values[1:][values[1:] == values[:-1]])

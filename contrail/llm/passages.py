@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.blocks import NOT_WHITESPACE, SpanHashes, blocks, mix, per_document, spans
-from contrail.llm.parts import KEYS, among, answers, ask, deal, held_elsewhere, in_order, number_of, repeated
+from contrail.llm.parts import KEYS, among, ask, deal, distinct, held_elsewhere, in_order, number_of, shared_keys
 from contrail.sources.tables import read_table
 
 WINDOW = 35
@@ -103,11 +103,11 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
     def ask_phrases(table: pa.Table) -> pa.Table:
         keys = _joined([phrases(names, document)[0] for *_, document, names in _words(table)])
-        return ask(number_of(table), np.unique(keys), buckets)
+        return ask(number_of(table), distinct(keys), buckets)
 
     def ask_windows(table: pa.Table, shared: pa.Table) -> pa.Table:
         found = [(document, names, *phrases(names, document)) for *_, document, names in _words(table)]
-        known = np.union1d(answers(shared), repeated(_joined([f[2] for f in found])))
+        known = shared_keys(shared, _joined([f[2] for f in found]))
         open_windows = []
         for document, names, keys, low, high in found:
             # A phrase found once rules out the windows that hold all it depended on.
@@ -117,12 +117,12 @@ def without_repeats(documents: DataFrame) -> DataFrame:
             np.add.at(change, np.clip(low[once] + 1, 0, len(names)), -1)
             starts, keys = windows(names, document)
             open_windows.append(keys[np.cumsum(change)[starts] == 0])
-        return ask(number_of(table), np.unique(_joined(open_windows)), buckets) if len(table) else ask(0, _joined([]), buckets)
+        return ask(number_of(table), distinct(_joined(open_windows)), buckets) if len(table) else ask(0, _joined([]), buckets)
 
     def remove(table: pa.Table, shared: pa.Table) -> pa.Table:
         table = in_order(table)
         found = [(*block, *windows(block[-1], block[-2])) for block in _words(table)]
-        known = np.union1d(answers(shared), repeated(_joined([f[-1] for f in found])))
+        known = shared_keys(shared, _joined([f[-1] for f in found]))
         words, removed, texts = [], [], []
         for _, data, offsets, starts, ends, document, _, at, keys in found:
             again = at[among(keys, known)]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.blocks import WHITESPACE, SpanHashes, blocks, mix
-from contrail.llm.parts import KEYS, among, answers, ask, bucketed, deal, held_elsewhere, in_order, number_of, repeated
+from contrail.llm.parts import KEYS, among, ask, bucketed, deal, distinct, held_elsewhere, in_order, number_of, repeated, shared_keys
 from contrail.llm.suffixes import suffix_order
 from contrail.sources.tables import read_table
 
@@ -34,6 +34,9 @@ LAST_ID = 2**63 - 1
 # Places in a block, whose largest is one text of Spark's longest kind, take so many bits.
 PLACE_BITS = np.uint64(31)
 
+# The order of suffixes takes many times the memory of the bytes, so stretches get smaller buckets than keys.
+STRETCH_BUCKETS = 4
+
 STRETCHES = "bucket int, part int, places binary, bytes binary, settled binary"
 RUNS = "part int, runs binary"
 KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
@@ -75,6 +78,8 @@ def later_strings(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For each position of the stretches in ``data``: whether its string also starts at an earlier position."""
     ends = np.cumsum(lengths)
     firsts = ends - lengths
+    if not len(data):
+        return np.zeros(0, bool)
     end_of = np.repeat(ends, lengths)
     first_of = np.repeat(firsts, lengths)
     at = np.arange(len(data))
@@ -136,7 +141,7 @@ def _by_bucket(table: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
     for row, data, offsets in blocks(table.column("text")):
         found.append((row, data, offsets, *stretches(data, offsets)))
     own = [marks for *_, marks in found]
-    known = np.union1d(answers(shared), repeated(np.concatenate([np.zeros(0, np.uint64), *own])))
+    known = shared_keys(shared, np.concatenate([np.zeros(0, np.uint64), *own]))
     places, names, texts, mark = [], [], [], []
     for row, data, offsets, starts, ends, marks in found:
         again = among(marks, known)
@@ -144,8 +149,8 @@ def _by_bucket(table: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
         if not len(starts):
             continue
         document = np.searchsorted(offsets, starts, "right") - 1
-        # doc_id, row in the part, start in the text, strings, and where the bytes are
-        places.append(np.stack([ids[row + document], row + document, starts - offsets[document], ends - starts], 1))
+        # doc_id, row in the part, start in the text, number of strings, mark
+        places.append(np.stack([ids[row + document], row + document, starts - offsets[document], ends - starts, marks.view(np.int64)], 1))
         names.append(SpanHashes(data).of(starts, ends + LENGTH - 1))
         texts.append((data, starts, ends - starts + LENGTH - 1))
         mark.append(marks)
@@ -159,7 +164,7 @@ def _by_bucket(table: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
         new[first] = True
         at_start = np.concatenate([t[1] for t in texts])
         length = np.concatenate([t[2] for t in texts])
-        settled = place[~new][:, 1:]
+        settled = place[~new][:, 1:4]
         for bucket, at in bucketed(np.concatenate(mark), buckets):
             at = at[new[at]]
             if len(at):
@@ -179,7 +184,7 @@ def _by_bucket(table: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
 def _compare(table: pa.Table) -> pa.Table:
     """Runs of strings (row, start, number) of each part that started earlier, from all stretches of a bucket."""
     parts = np.array(table.column("part"))
-    places = [np.frombuffer(p.as_py(), np.int64).reshape(-1, 4) for p in table.column("places")]
+    places = [np.frombuffer(p.as_py(), np.int64).reshape(-1, 5) for p in table.column("places")]
     owner = np.repeat(np.arange(len(parts)), [len(p) for p in places])
     place = np.concatenate(places)
     data = np.frombuffer(b"".join(b.as_py() for b in table.column("bytes")), np.uint8)
@@ -191,6 +196,8 @@ def _compare(table: pa.Table) -> pa.Table:
     new = np.zeros(len(order), bool)
     new[first] = True
     copies, single = order[~new], order[new]
+    # A stretch has its mark at one place, so alone with that mark it has nothing to share.
+    single = single[among(place[single, 4], repeated(place[single, 4]))]
     later = later_strings(gather(data, starts[single], lengths[single]), lengths[single])
     edge = np.flatnonzero(np.diff(np.concatenate([[0], later.astype(np.int8), [0]])))
     run_starts, run_ends = edge[::2], edge[1::2]
@@ -248,11 +255,11 @@ def without_earlier_strings(documents: DataFrame) -> DataFrame:
         found = [np.zeros(0, np.uint64)]
         for _, data, offsets in blocks(table.column("text")):
             found.append(stretches(data, offsets)[2])
-        return ask(number_of(table), np.unique(np.concatenate(found)), buckets)
+        return ask(number_of(table), distinct(np.concatenate(found)), buckets)
 
     by_part = dealt.groupBy("part")
     shared = held_elsewhere(by_part.applyInArrow(ask_marks, KEYS))
-    sent = by_part.cogroup(shared.groupBy("part")).applyInArrow(lambda t, s: _by_bucket(t, s, buckets), STRETCHES)
+    sent = by_part.cogroup(shared.groupBy("part")).applyInArrow(lambda t, s: _by_bucket(t, s, STRETCH_BUCKETS * buckets), STRETCHES)
     runs = sent.groupBy("bucket").applyInArrow(_compare, RUNS)
     return by_part.cogroup(runs.groupBy("part")).applyInArrow(_cut, KEPT)
 
