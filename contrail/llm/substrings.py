@@ -35,7 +35,7 @@ LAST_ID = 2**63 - 1
 PLACE_BITS = np.uint64(31)
 
 # The order of suffixes takes many times the memory of the bytes, so stretches get smaller buckets than keys.
-STRETCH_BUCKETS = 4
+STRETCH_BUCKETS = 8
 
 STRETCHES = "bucket int, part int, places binary, bytes binary, settled binary"
 RUNS = "part int, runs binary"
