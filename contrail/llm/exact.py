@@ -45,44 +45,25 @@ def copy_groups(documents: DataFrame, digest=sha256) -> DataFrame:
     return salted.groupBy("digest", "content").agg(F.min("id").alias("keep_id"), F.sum("rows").alias("group_size"))
 
 
-def find_copies(documents: DataFrame, digest=sha256) -> DataFrame:
-    """Every row's group: doc_id, keep_id, group_size, kept, text_sha256.
-
-    Documents find their group by digest. Only a digest that several texts share, which no
-    good digest gives, is settled by a second join on the full text.
-    """
-    groups = copy_groups(documents, digest)
-    slim = groups.groupBy("digest").agg(
-        F.count(F.lit(1)).alias("texts"), F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
-    )
-    content = normalised("text")
-    rows = documents.select("doc_id", digest(content).alias("digest"), sha256(content).alias("text_sha256"))
+def find_copies(documents: DataFrame) -> DataFrame:
+    """Every row's group: doc_id, keep_id, group_size, kept, text_sha256."""
+    found = copy_groups(documents).select(sha256(F.col("content")).alias("text_sha256"), "keep_id", "group_size")
+    rows = documents.select("doc_id", sha256(normalised("text")).alias("text_sha256"))
     # Rows that agree in doc_id and text are counted and told apart by number, so that one can stay.
-    counted = rows.groupBy("doc_id", "digest", "text_sha256").agg(F.count(F.lit(1)).alias("rows"))
-    placed = counted.join(slim, "digest")
-    clear = placed.where("texts = 1")
-    shared = (
-        placed.where("texts > 1")
-        .select("doc_id", "digest", "text_sha256", "rows", "texts")
-        .join(
-            groups.select("digest", sha256(F.col("content")).alias("text_sha256"), "keep_id", "group_size"),
-            ["digest", "text_sha256"],
-        )
-        .select(*clear.columns)
-    )
-    numbered = clear.unionByName(shared).select("*", F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("number"))
+    counted = rows.groupBy("doc_id", "text_sha256").agg(F.count(F.lit(1)).alias("rows"))
+    numbered = counted.join(found, "text_sha256").withColumn("number", F.explode(F.sequence(F.lit(1), F.col("rows"))))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("number") == 1)
     return numbered.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
 
-def drop_copies(documents: DataFrame, digest=sha256) -> DataFrame:
+def drop_copies(documents: DataFrame) -> DataFrame:
     """One document of each group of equal texts, the one with the smallest doc_id, with its own columns."""
     rows = documents.select(
         F.struct(*[quoted(c) for c in documents.columns]).alias("document"),
         F.col("doc_id").alias("id"),
-        digest(normalised("text")).alias("digest"),
+        sha256(normalised("text")).alias("digest"),
     )
-    winners = copy_groups(documents, digest).select(F.col("digest").alias("of"), "keep_id")
+    winners = copy_groups(documents).select(F.col("digest").alias("of"), "keep_id")
     kept = rows.join(winners, (F.col("digest") == F.col("of")) & F.col("id").eqNullSafe(F.col("keep_id")), "left_semi")
     return kept.dropDuplicates(["digest", "id"]).select("document.*")
 
