@@ -32,8 +32,9 @@ from contrail.sources.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
-# A pair at the threshold shares no band with a probability of (1 - 0.8**5)**25, about 0.00005.
-BANDS, ROWS = 25, 5
+# A pair at the threshold shares no band with a probability of (1 - 0.8**8)**40, about 0.0006, and a pair at
+# 0.5 shares one with 0.15, so texts that only have a common passage seldom meet.
+BANDS, ROWS = 40, 8
 PLACES = BANDS * ROWS
 
 
@@ -57,9 +58,9 @@ def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return owner[at], keys[at], np.diff(np.append(at, len(keys)))
 
 
-def _uniform(seed: np.ndarray, stream: int) -> np.ndarray:
-    """Random numbers in (0, 1], the same for the same seed everywhere."""
-    return ((mix(seed ^ np.uint64(stream)) >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53
+def _uniform(bits: np.ndarray) -> np.ndarray:
+    """Numbers in (0, 1] from the upper 44 bits."""
+    return ((bits >> np.uint64(20)).astype(np.float64) + 1) * 2.0**-44
 
 
 def signatures(document: np.ndarray, keys: np.ndarray, counts: np.ndarray, documents: int) -> np.ndarray:
@@ -82,11 +83,14 @@ def signatures(document: np.ndarray, keys: np.ndarray, counts: np.ndarray, docum
     at = np.zeros(len(owner))
     step = 0
     while len(owner):
-        step += 3
-        at = at - np.log(_uniform(seed, step)) / width
-        counted = low + width * _uniform(seed, step + 1) <= weight
-        place = (mix(seed ^ np.uint64(step + 2)) % np.uint64(PLACES)).astype(np.int64)
-        np.minimum.at(first, (owner * PLACES + place)[counted], at[counted])
+        step += 1
+        bits = mix(seed ^ np.uint64(step))
+        at = at - np.log(_uniform(bits)) / width
+        place = owner * PLACES + ((bits & np.uint64((1 << 20) - 1)) % np.uint64(PLACES)).astype(np.int64)
+        counted = np.ones(len(owner), bool)
+        partly = np.flatnonzero(low + width > weight)  # the weight ends inside this range
+        counted[partly] = low[partly] + width[partly] * _uniform(mix(bits[partly])) <= weight[partly]
+        np.minimum.at(first, place[counted], at[counted])
         # A process goes on until its points lie beyond every place of its document.
         more = at < first.reshape(documents, PLACES).max(axis=1)[owner]
         owner, seed, low, width, weight, at = (x[more] for x in (owner, seed, low, width, weight, at))
