@@ -7,8 +7,8 @@ it lies below the shingle's weight in the document, and each signature place kee
 falls to it. Two documents agree in a place with the probability of their weighted Jaccard similarity.
 
 Places are read in bands; documents that agree in a whole band are candidates. Within a
-band's bucket every document is compared with the smallest one, and what remains apart then
-is compared across the parts, so large groups need no pairs between all their members. Each
+band's bucket every document is compared with one, then what remains apart with a few more, and what
+is still apart with all others that a bitmap of its shingles does not rule out. Each
 candidate pair is verified on the full texts. Groups are the connected components of verified pairs.
 
 Defined results: a NULL text is empty, and empty texts are copies of each other. A text of one to
@@ -22,12 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.blocks import NOT_WHITESPACE, SpanHashes, blocks, mix, spans
 from contrail.llm.frames import quoted
-from contrail.session import cut_lineage
+from contrail.session import cut_lineage, fresh_path
 from contrail.sources.tables import read_table
 
 SHINGLE = 5
@@ -36,6 +36,7 @@ SIMILARITY = 0.8
 # 0.5 shares one with 0.15, so texts that only have a common passage seldom meet.
 BANDS, ROWS = 40, 8
 PLACES = BANDS * ROWS
+WORDS = 8
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,6 +107,24 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def bitmaps(document: np.ndarray, keys: np.ndarray, counts: np.ndarray, documents: int) -> np.ndarray:
+    """For each document, 512 bits that each shingle flips once per occurrence.
+
+    Two bitmaps differ in at most as many bits as the multisets differ in shingles, so a pair whose
+    bitmaps differ in more cannot be similar.
+    """
+    number = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
+    bit = mix(np.repeat(keys, counts) + number.astype(np.uint64)) % np.uint64(64 * WORDS)
+    flips = np.bincount(np.repeat(document, counts) * 64 * WORDS + bit.astype(np.int64), minlength=documents * 64 * WORDS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64).reshape(documents, WORDS)
+
+
+def may_be_similar(size: str, bits: str, other_size: str, other_bits: str) -> Column:
+    """False only for pairs that differ in more shingles than similar ones can."""
+    differ = sum((F.bit_count(F.col(bits)[i].bitwiseXOR(F.col(other_bits)[i])) for i in range(WORDS)), F.lit(0))
+    return differ <= (F.col(size) + F.col(other_size)) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         nodes = batch.column(0).to_numpy()
@@ -113,9 +132,12 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = batch.column(1).take(pa.array(single))
         for row, data, offsets in blocks(texts):
             documents = len(offsets) - 1
-            keys = band_keys(signatures(*shingles(data, offsets), documents))
-            bands = pa.FixedSizeListArray.from_arrays(pa.array(keys.reshape(-1)), BANDS).cast(pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes[single[row : row + documents]]), bands], ["node", "bands"])
+            found = shingles(data, offsets)
+            size = np.bincount(found[0], found[2], documents).astype(np.int64)
+            lists = [(band_keys(signatures(*found, documents)), BANDS), (bitmaps(*found, documents), WORDS)]
+            bands, bits = (pa.FixedSizeListArray.from_arrays(pa.array(x.reshape(-1)), n).cast(pa.list_(pa.int64())) for x, n in lists)
+            node = pa.array(nodes[single[row : row + documents]])
+            yield pa.RecordBatch.from_arrays([node, bands, pa.array(size), bits], ["node", "bands", "size", "bits"])
 
 
 def similar(left: pa.Array, right: pa.Array, threshold: float = SIMILARITY) -> np.ndarray:
@@ -170,34 +192,66 @@ def components(edges: DataFrame) -> DataFrame:
             return parts
 
 
+def _apart(members: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members (band, node, part) of buckets with several parts, and those outside the part of their smallest node."""
+    known = members.join(parts, "node", "left").select("band", "node", F.coalesce("part", "node").alias("part"))
+    buckets = known.groupBy("band").agg(F.min(F.struct("node", "part")).alias("least"), F.max("part").alias("most"), F.min("part").alias("part"))
+    open_buckets = buckets.where("part != most").select("band", F.col("least.part").alias("least_part"))
+    known = cut_lineage(known.join(open_buckets, "band"))
+    return known.drop("least_part"), known.where("part != least_part").drop("least_part")
+
+
 def near_parts(texts: DataFrame) -> DataFrame:
-    """(node, part) for every text similar to another; ``texts`` has (node, text), copies under one node."""
-    signed = texts.mapInArrow(_signed, "node long, bands array<long>")
-    members = signed.groupBy("node").agg(F.first("bands").alias("bands")).select("node", F.explode("bands").alias("band"))
-    members = cut_lineage(members)
-    buckets = members.groupBy("band").agg(F.min("node").alias("least"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    placed = members.join(buckets.select("band", "least"), "band")
-    pairs = cut_lineage(placed.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    single = texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+    """(node, part) for every text similar to another; ``texts`` has (node, text), copies under one node.
+
+    Candidates come in three passes, each over what the one before left apart: with the smallest node of
+    the bucket, with a few nodes from all over the bucket, and at last with every other part. The last two skip
+    pairs whose bitmaps show that they cannot be similar.
+    """
+    signed = texts.mapInArrow(_signed, "node long, bands array<long>, size long, bits array<long>").groupBy("node")
+    signed = cut_lineage(signed.agg(*[F.first(c).alias(c) for c in ("bands", "size", "bits")]))
+    bands = signed.select("node", F.explode("bands").alias("band"))
+    sketches = signed.select("node", "size", "bits")
+    other_sketches = sketches.select(*[F.col(c).alias(f"other_{c}" if c != "node" else "other") for c in sketches.columns])
+    buckets = bands.groupBy("band").agg(F.min("node").alias("least"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = cut_lineage(bands.join(buckets.select("band", "least"), "band"))
+    pairs = cut_lineage(members.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct())
+    path = fresh_path(texts.sparkSession, "candidates")
+    wanted = members.select("node").distinct()
+    texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")).write.parquet(path)
+    single = texts.sparkSession.read.schema("node long, text string").parquet(path)
     edges = cut_lineage(verify(pairs, single))
     parts = components(edges)
 
-    # Buckets whose documents still belong to several parts: compare those outside the part of the smallest.
-    known = placed.join(parts, "node", "left").select("band", "node", "least", F.coalesce("part", "node").alias("part"))
-    leasts = parts.select(F.col("node").alias("least"), F.col("part").alias("least_part"))
-    known = known.join(leasts, "least", "left").withColumn("least_part", F.coalesce("least_part", "least"))
-    outside = known.where("part != least_part").select("band", F.col("node").alias("b"), F.col("part").alias("b_part"))
-    across = (
-        known.where("node != least")
-        .select("band", F.col("node").alias("a"), F.col("part").alias("a_part"))
-        .join(outside, "band")
-        .where("a_part != b_part")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    more = cut_lineage(verify(across.join(pairs, ["a", "b"], "left_anti"), single))
-    return parts if more.isEmpty() else components(edges.unionByName(more))
+    def join_more(met: DataFrame) -> None:
+        """Verify the (node, other) pairs not seen before and bring the parts up to date."""
+        nonlocal pairs, edges, parts
+        new = met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+        new = cut_lineage(new.join(pairs, ["a", "b"], "left_anti"))
+        more = cut_lineage(verify(new, single))
+        pairs = pairs.unionByName(new)
+        if not more.isEmpty():
+            edges = edges.unionByName(more)
+            parts = components(edges)
+
+    known, outside = _apart(members, parts)
+    # With its highest bits flipped, the smallest node is one from another sixteenth of all nodes.
+    flips = [F.lit((n if n < 8 else n - 16) << 60) for n in range(16)]
+    others = [F.min(F.col("node").bitwiseXOR(flip)).bitwiseXOR(flip) for flip in flips]
+    spread = known.groupBy("band").agg(F.array_distinct(F.array(*others)).alias("others"))
+    met = outside.join(spread.select("band", F.explode("others").alias("other")), "band").select("node", "other").distinct()
+    met = met.join(sketches, "node").join(other_sketches, "other")
+    possible = may_be_similar("size", "bits", "other_size", "other_bits")
+    join_more(met.where((F.col("node") != F.col("other")) & possible))
+
+    known, outside = _apart(members, parts)
+    rest = known.select("band", F.col("node").alias("other"), F.col("part").alias("other_part")).join(other_sketches, "other")
+    met = outside.join(sketches, "node").join(rest, (outside.band == rest.band) & (F.col("part") != F.col("other_part")) & possible)
+    join_more(met)
+    return parts
+
+
+    return parts
 
 
 def find_near_copies(documents: DataFrame) -> DataFrame:
