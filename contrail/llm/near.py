@@ -239,10 +239,9 @@ def near_parts(texts: DataFrame) -> DataFrame:
     flips = [F.lit((n if n < 8 else n - 16) << 60) for n in range(16)]
     others = [F.min(F.col("node").bitwiseXOR(flip)).bitwiseXOR(flip) for flip in flips]
     spread = known.groupBy("band").agg(F.array_distinct(F.array(*others)).alias("others"))
-    met = outside.join(spread.select("band", F.explode("others").alias("other")), "band").select("node", "other").distinct()
-    met = met.join(sketches, "node").join(other_sketches, "other")
     possible = may_be_similar("size", "bits", "other_size", "other_bits")
-    join_more(met.where((F.col("node") != F.col("other")) & possible))
+    few = spread.select("band", F.explode("others").alias("other")).join(other_sketches, "other")
+    join_more(outside.join(sketches, "node").join(few, (outside.band == few.band) & (F.col("node") != F.col("other")) & possible))
 
     known, outside = _apart(members, parts)
     rest = known.select("band", F.col("node").alias("other"), F.col("part").alias("other_part")).join(other_sketches, "other")

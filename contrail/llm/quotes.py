@@ -62,15 +62,18 @@ def answered(messages: DataFrame) -> DataFrame:
 def _roots(replies: DataFrame) -> DataFrame:
     """(conv_id, turn, thread, depth): answers followed up to their start, twice as far in each round."""
     starts = replies.select("conv_id", F.col("parent_turn").alias("turn")).join(replies, ["conv_id", "turn"], "left_anti").distinct()
-    up = replies.select("conv_id", "turn", F.col("parent_turn").alias("thread"), F.lit(1).alias("depth"))
-    up = cut_lineage(up.unionByName(starts.select("conv_id", "turn", F.col("turn").alias("thread"), F.lit(0).alias("depth"))))
-    while True:
-        above = up.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("top"), F.col("depth").alias("more"))
-        joined = up.join(above, ["conv_id", "thread"])
-        moved = cut_lineage(joined.select("conv_id", "turn", F.col("top").alias("thread"), (F.col("depth") + F.col("more")).alias("depth"), "more"))
-        up = moved.drop("more")
-        if moved.where("more > 0").isEmpty():
-            return up
+    settled = starts.select("conv_id", "turn", F.col("turn").alias("thread"), F.lit(0).alias("depth"))
+    moving = replies.select("conv_id", "turn", F.col("parent_turn").alias("thread"), F.lit(1).alias("depth"))
+    while True:  # only messages that have not reached their start go on
+        above = settled.unionByName(moving).select(
+            "conv_id", F.col("turn").alias("thread"), F.col("thread").alias("top"), F.col("depth").alias("more")
+        )
+        steps = moving.join(above, ["conv_id", "thread"])
+        steps = cut_lineage(steps.select("conv_id", "turn", F.col("top").alias("thread"), (F.col("depth") + F.col("more")).alias("depth"), "more"))
+        settled = settled.unionByName(steps.where("more = 0").drop("more"))
+        moving = steps.where("more > 0").drop("more")
+        if moving.isEmpty():
+            return settled
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
