@@ -10,23 +10,25 @@ driver only sees one number per iteration (how much changed).
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.session import cut_lineage
 
 
-def shortest_hops(edges: DataFrame, source: str, max_steps: int = 1_000) -> DataFrame:
+def shortest_hops(edges: DataFrame, source: str) -> DataFrame:
     """Fewest edges from ``source`` to every reachable node: (code, hops).
 
     Breadth-first search: each step expands only the current frontier and
     keeps nodes not reached before, so total work is proportional to the
     edges touched.
     """
-    e = edges.select(F.col("src"), F.col("dst")).distinct()
+    e = cut_lineage(edges.select(F.col("src"), F.col("dst")).distinct())
     visited = cut_lineage(e.sparkSession.createDataFrame([(source, 0)], "code string, hops int"))
     frontier = visited
-    for step in range(1, max_steps + 1):
+    for step in count(1):
         reached = (
             frontier.select(F.col("code").alias("src"))
             .join(e, on="src", how="inner")
@@ -42,18 +44,18 @@ def shortest_hops(edges: DataFrame, source: str, max_steps: int = 1_000) -> Data
     return visited
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_steps: int = 1_000) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its (undirected) component: (code, component).
 
     Minimum-label propagation over both edge directions until no label
-    changes; the number of steps is bounded by the component diameter.
+    changes; the number of steps is at most the largest component's diameter.
     """
     both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
         edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
     ).distinct()
     both = cut_lineage(both.where(F.col("a") != F.col("b")))
     labels = cut_lineage(nodes.select("code", F.col("code").alias("component")))
-    for _ in range(max_steps):
+    while True:
         offers = (
             labels.join(both, labels.code == both.a, "inner")
             .select(F.col("b").alias("code"), F.col("component").alias("offer"))
@@ -122,5 +124,7 @@ def weighted_page_rank(
         x = new
         if delta is None or delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"scores still changed by {delta} after {done} steps")
     total = x.agg(F.sum("x")).collect()[0][0]
     return x.select("code", (F.col("x") / F.lit(total)).alias("score"))

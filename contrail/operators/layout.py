@@ -88,7 +88,8 @@ def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 8, relative_er
     splits = []
     for q in quantiles:
         inner = sorted({float(v) for v in q})
-        splits.append([-math.inf] + [v for v in inner if v > -math.inf] + [math.inf])
+        # A column without values has no quantiles; all its rows share the lowest bucket.
+        splits.append([-math.inf] + ([v for v in inner if v > -math.inf] or [0.0]) + [math.inf])
     filled = keyed.fillna(-1e308, subset=key_cols)
     bucketed = Bucketizer(
         splitsArray=splits, inputCols=key_cols, outputCols=[f"__b{i}" for i in range(len(columns))]

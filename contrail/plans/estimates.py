@@ -49,8 +49,14 @@ def arrival_delay_quantiles(facts: DataFrame, accuracy: int = 10_000) -> DataFra
 
 
 def sampled_cancel_rate(facts: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each year's cancellation rate estimated from a Bernoulli sample of rows."""
-    kept = facts.where(F.col("Year").isNotNull()).select("Year", "Cancelled").sample(fraction=fraction, seed=seed)
+    """Each year's cancellation rate estimated from a random sample of stored rows.
+
+    A row is chosen by a hash of the seed, its file and its place in the file, so the same seed
+    gives the same sample however the scan is split. ``facts`` is a scan of Parquet files.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    chosen = F.pmod(place, F.lit(1_000_000)) < F.lit(round(fraction * 1_000_000))
+    kept = facts.where(F.col("Year").isNotNull() & chosen).select("Year", "Cancelled")
     g = kept.groupBy("Year").agg(F.count(F.lit(1)).alias("sampled_rows"), F.sum("Cancelled").alias("c"))
     return g.select(
         F.col("Year").alias("year"),

@@ -100,10 +100,10 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
         .limit(1)
     )
     shard = f.join(first, on=["source_file", "arrived_at"], how="inner")
-    header = shard.where(F.col("line_no") == F.col("header_line_no")).select(
-        F.posexplode("fields").alias("pos", "column_name")
-    )
-    width = shard.where(F.col("line_no") == F.col("header_line_no")).select(F.col("field_count").alias("width"))
+    # The header line may be repeated in the delivery; its rows are equal, so any one will do.
+    header_row = shard.where(F.col("line_no") == F.col("header_line_no")).limit(1)
+    header = header_row.select(F.posexplode("fields").alias("pos", "column_name"))
+    width = header_row.select(F.col("field_count").alias("width"))
     sample = shard.where(F.col("line_no") != F.col("header_line_no")).join(
         width, F.col("field_count") == F.col("width"), "left_semi"
     )

@@ -122,3 +122,19 @@ def test_shard_files_read_by_position_like_their_lines(spark, scratch):
     inferred = sample_shard_schema(spark, os.path.join(folder, "a.csv"))
     assert [f.name for f in inferred.fields] == SOURCE_NAMES
     assert inferred["Year"].dataType.simpleString() == "int"
+
+
+def test_schema_inference_with_a_repeated_header_line(spark):
+    from contrail.sources.shards import infer_field_types
+
+    t = dt.datetime(1995, 4, 3)
+    lines = _lines(spark, [("f", 1, "Year,Name", t), ("f", 1, "Year,Name", t), ("f", 2, "1995,x", t)])
+    got = sorted(tuple(r) for r in infer_field_types(lines).collect())
+    assert got == [(1, "Year", "int"), (2, "Name", "string")]
+
+
+def test_integers_with_a_line_break_are_not_exact(spark):
+    from contrail.functions.parsing import exact_int
+
+    texts = spark.createDataFrame([("12",), ("12\n",), ("12\r",), ("-3",)], "s string")
+    assert [r[0] for r in texts.select(exact_int("s")).collect()] == [12, None, None, -3]

@@ -80,3 +80,15 @@ def test_revoked_recipient_gets_nothing_later(spark, scratch):
     first = H.publish_to_recipients(spark, log, contents, f"{scratch}/a", t(3)).collect()
     assert [(r.recipient, r.row_count) for r in first] == [("r", 1)]
     assert H.publish_to_recipients(spark, log, contents, f"{scratch}/b").count() == 0
+
+
+def test_withdrawn_change_rows_leave_the_export(spark, scratch):
+    def log(feed: bool):
+        rows = [(1, t(1), "ADD_TABLE", "s", "x", None, feed), (2, t(2), "GRANT", "s", None, "r", None)]
+        return spark.createDataFrame(rows, "event_id bigint, event_time timestamp, action string, share_name string, "
+                                     "table_name string, recipient string, with_change_feed boolean")
+
+    rows = spark.range(3)
+    for feed, left in ((True, 3), (False, 0)):
+        H.publish_to_recipients(spark, log(feed), {"x": (rows, rows)}, scratch)
+        assert spark.read.parquet(f"{scratch}/r/x/changes").count() == left

@@ -167,3 +167,18 @@ def test_layout_scan_report_matches_the_stored_files(spark, request, which):
         else:
             assert (r.files, r.files_read, r.rows_read) == (len(paths), len(paths), total)
     assert got["flight_optim_zorder"].files_read < got["flight_optim_zorder"].files
+
+
+def test_overwritten_table_takes_the_new_columns(spark):
+    wh = S.Warehouse(spark, "overwrite_cases")
+    wh.write_checked("t", spark.createDataFrame([(1, "a")], "x int, y string"), 1)
+    wh.write_checked("t", spark.createDataFrame([(2.5,), (3.5,)], "z double"), 2)
+    assert sorted(r.asDict()["z"] for r in wh.table("t").collect()) == [2.5, 3.5]
+
+
+@pytest.mark.parametrize("rows", [[], [(None, 3), (None, None), (None, 1)]])
+def test_zorder_of_empty_and_all_null_columns_keeps_rows(spark, rows):
+    wh = S.Warehouse(spark, "zorder_cases")
+    df = spark.createDataFrame(rows, "a int, b int")
+    stored = S.zorder_cluster(wh, "t", df, columns=("a", "b"), file_count=2)
+    assert rows_of_spark(stored) == rows_of_spark(df)
