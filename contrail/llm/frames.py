@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
+PIECE_ROWS = 1_000
+
 
 def quoted(name: str) -> str:
     """A column reference that holds for any column name."""
@@ -22,6 +24,13 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of at most ``PIECE_ROWS`` rows, so that what is made from one at a time stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PIECE_ROWS):
+            yield batch.slice(start, PIECE_ROWS)
+
+
 def add_columns(
     df: DataFrame,
     derive: Callable[[pa.RecordBatch], dict[str, pa.Array]],
@@ -37,7 +46,7 @@ def add_columns(
     schema = StructType([df.schema[c] for c in kept] + list(fields))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             made = derive(batch)
             arrays = [batch.column(batch.schema.get_field_index(c)) for c in kept] + [made[f.name] for f in fields]
             yield pa.RecordBatch.from_arrays(arrays, names=kept + [f.name for f in fields])

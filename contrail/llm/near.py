@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.blocks import NOT_WHITESPACE, SpanHashes, blocks, mix, spans
-from contrail.llm.frames import quoted
+from contrail.llm.frames import pieces, quoted
 from contrail.session import cut_lineage, fresh_path
 from contrail.sources.tables import read_table
 
@@ -160,7 +160,7 @@ def similar(left: pa.Array, right: pa.Array, threshold: float = SIMILARITY) -> n
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches):
         a, b, left, right = batch.columns
         keep = pa.array(similar(left, right), pa.bool_())
         yield pa.RecordBatch.from_arrays([a.filter(keep), b.filter(keep)], ["a", "b"])
