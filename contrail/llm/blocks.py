@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -86,8 +86,8 @@ class SpanHashes:
 
     def __init__(self, sequence: np.ndarray):
         codes = _BYTE_CODES[sequence] if sequence.dtype == np.uint8 else sequence
-        size = 1 << max(16, int(len(codes)).bit_length())
-        up, self._down = _powers(size) if size <= 1 << 22 else _powers.__wrapped__(size)
+        # One table serves all blocks; only a very long text gets its own, which is not kept.
+        up, self._down = _powers(1 << 20) if len(codes) < 1 << 20 else _powers.__wrapped__(len(codes) + 1)
         self._sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(codes * up[: len(codes)], out=self._sums[1:])
 

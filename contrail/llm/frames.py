@@ -29,6 +29,7 @@ def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, PIECE_ROWS):
             yield batch.slice(start, PIECE_ROWS)
+        pa.default_memory_pool().release_unused()  # Python workers outlive their tasks
 
 
 def add_columns(
