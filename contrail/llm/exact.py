@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.frames import quoted
+from contrail.llm.frames import id_text, quoted
 from contrail.sources.tables import read_table
 
 SALTS = 64
@@ -60,11 +60,11 @@ def drop_copies(documents: DataFrame) -> DataFrame:
     """One document of each group of equal texts, the one with the smallest doc_id, with its own columns."""
     rows = documents.select(
         F.struct(*[quoted(c) for c in documents.columns]).alias("document"),
-        F.col("doc_id").alias("id"),
+        id_text("doc_id").alias("id"),
         sha256(normalised("text")).alias("digest"),
     )
-    winners = copy_groups(documents).select(F.col("digest").alias("of"), "keep_id")
-    kept = rows.join(winners, (F.col("digest") == F.col("of")) & F.col("id").eqNullSafe(F.col("keep_id")), "left_semi")
+    winners = copy_groups(documents).select("digest", id_text("keep_id").alias("id"))
+    kept = rows.join(winners, ["digest", "id"], "left_semi")
     return kept.dropDuplicates(["digest", "id"]).select("document.*")
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 PIECE_ROWS = 1_000
@@ -16,6 +17,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def id_text(name: str) -> Column:
+    """A doc_id as text, empty for NULL, so that plain joins match it and rows stay dealt by it afterwards."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or a longer one if ``df`` has a column of that name."""
     taken = {c.lower() for c in df.columns}

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.blocks import NOT_WHITESPACE, SpanHashes, blocks, mix, spans
-from contrail.llm.frames import pieces, quoted
+from contrail.llm.frames import id_text, pieces, quoted
 from contrail.session import cut_lineage, fresh_path
 from contrail.sources.tables import read_table
 
@@ -271,13 +271,13 @@ def drop_near_copies(documents: DataFrame) -> DataFrame:
     """One document of each group of similar texts, the one with the smallest doc_id, with its own columns."""
     groups = find_near_copies(documents)
     first = groups.groupBy("group_node").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first"))
-    winners = first.select(F.col("first.doc_id").alias("keep_id"), F.col("first.node").alias("keep_node"))
+    winners = first.select(id_text("first.doc_id").alias("id"), F.col("first.node").alias("node"))
     rows = documents.select(
         F.struct(*[quoted(c) for c in documents.columns]).alias("document"),
-        F.col("doc_id").alias("id"),
+        id_text("doc_id").alias("id"),
         F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"),
     )
-    kept = rows.join(winners, (F.col("node") == F.col("keep_node")) & F.col("id").eqNullSafe(F.col("keep_id")), "left_semi")
+    kept = rows.join(winners, ["node", "id"], "left_semi")
     return kept.dropDuplicates(["node", "id"]).select("document.*")
 
 
