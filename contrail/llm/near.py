@@ -6,10 +6,10 @@ Points are made in ascending order, so a few per shingle are enough. A point cou
 it lies below the shingle's weight in the document, and each signature place keeps the first point that
 falls to it. Two documents agree in a place with the probability of their weighted Jaccard similarity.
 
-Places are read in bands; documents that agree in a whole band are candidates. Within a
-band's bucket every document is compared with one, then what remains apart with a few more, and what
-is still apart with all others that a bitmap of its shingles does not rule out. Each
-candidate pair is verified on the full texts. Groups are the connected components of verified pairs.
+Places are read in bands; documents that agree in a whole band are candidates. Every document is
+compared with the smallest one that it meets in any band, then within each band's bucket with the smallest
+there if they are still apart, then with a few more, and what remains apart with all others that a bitmap
+of its shingles does not rule out. Each candidate pair is verified on the full texts. Groups are the connected components of verified pairs.
 
 Defined results: a NULL text is empty, and empty texts are copies of each other. A text of one to
 four words has itself as its only shingle. Documents with a NULL doc_id take part; a group's id is its
@@ -36,7 +36,7 @@ SIMILARITY = 0.8
 # 0.5 shares one with 0.15, so texts that only have a common passage seldom meet.
 BANDS, ROWS = 40, 8
 PLACES = BANDS * ROWS
-WORDS = 8
+WORDS = 32
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,7 +108,7 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def bitmaps(document: np.ndarray, keys: np.ndarray, counts: np.ndarray, documents: int) -> np.ndarray:
-    """For each document, 512 bits that each shingle flips once per occurrence.
+    """For each document, ``64 * WORDS`` bits that each shingle flips once per occurrence.
 
     Two bitmaps differ in at most as many bits as the multisets differ in shingles, so a pair whose
     bitmaps differ in more cannot be similar.
@@ -193,10 +193,10 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def _apart(members: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Members (band, node, part) of buckets with several parts, and those outside the part of their smallest node."""
+    """Members (band, node, part, least) of buckets with several parts, and those outside the part of ``least``, the smallest node."""
     known = members.join(parts, "node", "left").select("band", "node", F.coalesce("part", "node").alias("part"))
     buckets = known.groupBy("band").agg(F.min(F.struct("node", "part")).alias("least"), F.max("part").alias("most"), F.min("part").alias("part"))
-    open_buckets = buckets.where("part != most").select("band", F.col("least.part").alias("least_part"))
+    open_buckets = buckets.where("part != most").select("band", F.col("least.node").alias("least"), F.col("least.part").alias("least_part"))
     known = cut_lineage(known.join(open_buckets, "band"))
     return known.drop("least_part"), known.where("part != least_part").drop("least_part")
 
@@ -204,9 +204,10 @@ def _apart(members: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
 def near_parts(texts: DataFrame) -> DataFrame:
     """(node, part) for every text similar to another; ``texts`` has (node, text), copies under one node.
 
-    Candidates come in three passes, each over what the one before left apart: with the smallest node of
-    the bucket, with a few nodes from all over the bucket, and at last with every other part. The last two skip
-    pairs whose bitmaps show that they cannot be similar.
+    Candidates come in four passes, each over what the one before left apart: with the smallest node met in
+    any bucket, with the smallest node of each bucket, with a few nodes from all over the bucket, and at last with
+    every other part. So a large family of copies costs about one comparison for each, not one for each band. All
+    but the first pass skip pairs whose bitmaps show that they cannot be similar.
     """
     signed = texts.mapInArrow(_signed, "node long, bands array<long>, size long, bits array<long>").groupBy("node")
     signed = cut_lineage(signed.agg(*[F.first(c).alias(c) for c in ("bands", "size", "bits")]))
@@ -215,7 +216,7 @@ def near_parts(texts: DataFrame) -> DataFrame:
     other_sketches = sketches.select(*[F.col(c).alias(f"other_{c}" if c != "node" else "other") for c in sketches.columns])
     buckets = bands.groupBy("band").agg(F.min("node").alias("least"), F.count(F.lit(1)).alias("size")).where("size > 1")
     members = cut_lineage(bands.join(buckets.select("band", "least"), "band"))
-    pairs = cut_lineage(members.where("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct())
+    pairs = cut_lineage(members.where("node != least").groupBy(F.col("node").alias("b")).agg(F.min("least").alias("a")).select("a", "b"))
     path = fresh_path(texts.sparkSession, "candidates")
     wanted = members.select("node").distinct()
     texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")).write.parquet(path)
@@ -234,12 +235,16 @@ def near_parts(texts: DataFrame) -> DataFrame:
             edges = edges.unionByName(more)
             parts = components(edges)
 
+    possible = may_be_similar("size", "bits", "other_size", "other_bits")
+    _, outside = _apart(members, parts)
+    met = outside.select("node", F.col("least").alias("other")).distinct()
+    join_more(met.join(sketches, "node").join(other_sketches, "other").where(possible))
+
     known, outside = _apart(members, parts)
     # With its highest bits flipped, the smallest node is one from another sixteenth of all nodes.
     flips = [F.lit((n if n < 8 else n - 16) << 60) for n in range(16)]
     others = [F.min(F.col("node").bitwiseXOR(flip)).bitwiseXOR(flip) for flip in flips]
     spread = known.groupBy("band").agg(F.array_distinct(F.array(*others)).alias("others"))
-    possible = may_be_similar("size", "bits", "other_size", "other_bits")
     few = spread.select("band", F.explode("others").alias("other")).join(other_sketches, "other")
     join_more(outside.join(sketches, "node").join(few, (outside.band == few.band) & (F.col("node") != F.col("other")) & possible))
 
@@ -250,9 +255,6 @@ def near_parts(texts: DataFrame) -> DataFrame:
     return parts
 
 
-    return parts
-
-
 def find_near_copies(documents: DataFrame) -> DataFrame:
     """Every row's group: doc_id, group_id (smallest doc_id in it), group_size, node, group_node.
 
