@@ -5,31 +5,25 @@
   it updated (update mode).
 * ``late_row_drop_stream``: counts per month and carrier on the flight date,
   dropping rows older than a watermark derived from earlier deliveries.
-* ``delivery_dedup_stream``: drops rows already seen (state store keyed by
-  the row), keeping each row's first arrival.
-* ``cancel_alerts_stream``: per (carrier, flight day) running totals in a
-  group state; one alert the first time both thresholds are passed.
-
-Deliveries are processed in arrival order even when one micro-batch holds
-several of them: the late-row and alert logic order rows by ``ingested_at``
-inside the batch, so results do not depend on how files were grouped into
-micro-batches.
+* ``delivery_dedup_stream``: drops rows that repeat a stored one of the same
+  shard file, keeping each row's first arrival.
+* ``cancel_alerts_stream``: counts per (carrier, flight day) and delivery;
+  one alert the first time both thresholds are passed.
+
+All but the first read notices of whole deliveries and order rows by ``ingested_at`` inside a
+step, so results do not depend on how many files a delivery has or how deliveries were grouped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from contrail.functions.dates import flight_date
 from contrail.operators.joins import bounded_broadcast
 from contrail.session import path_exists
 from contrail.sources.schema import FACT_NAMES, fact_schema
-from contrail.streaming.runner import batch_folder, delivery_stream, each_batch, run_until_drained
+from contrail.streaming.runner import batch_folder, delivery_stream, run_deliveries, run_until_drained
 
 DEDUP_COLUMNS = [c for c in FACT_NAMES if c != "ingested_at"]
 
@@ -72,22 +66,22 @@ def current_monthly_counts(spark: SparkSession, updates_path: str) -> DataFrame:
 
 def late_row_drop_stream(
     spark: SparkSession,
-    landing: str,
+    notices: str,
     counts_path: str,
     late_path: str,
     state_path: str,
     checkpoint: str,
     lateness_days: int = 45,
-    files_per_batch: int = 4,
+    deliveries_per_step: int = 8,
 ) -> None:
     """Count rows per (Year, Month, carrier) on their flight date, dropping late rows.
 
     A delivery's watermark is the latest flight date among all earlier
     deliveries minus ``lateness_days``; its rows dated before that watermark
     are late, written to the side table and not counted. The only state kept
-    across micro-batches is that latest flight date (one value), versioned by
-    batch id; counts are written per micro-batch as partial sums, so nothing
-    grows with the number of groups between batches.
+    across steps is that latest flight date (one value), versioned by
+    step; counts are written per step as partial sums, so nothing
+    grows with the number of groups between steps.
     """
 
     def previous_max(batch_id: int):
@@ -121,12 +115,11 @@ def late_row_drop_stream(
         ).write.mode("overwrite").parquet(batch_folder(counts_path, batch_id))
         batch_max = dated.agg(F.max("event_date").alias("m"))
         batch_max.select(
-            F.lit(batch_id).alias("batch"), F.greatest(F.col("m"), prev_col).alias("max_date")
+            F.lit(batch_id).cast("bigint").alias("batch"), F.greatest(F.col("m"), prev_col).alias("max_date")
         ).write.mode("overwrite").parquet(batch_folder(state_path, batch_id))
         judged.unpersist()
 
-    stream = delivery_stream(spark, landing, fact_schema(), files_per_batch)
-    run_until_drained(stream.writeStream.foreachBatch(each_batch(handle)), checkpoint)
+    run_deliveries(spark, notices, fact_schema(), handle, checkpoint, deliveries_per_step)
 
 
 def kept_counts(spark: SparkSession, counts_path: str) -> DataFrame:
@@ -141,66 +134,84 @@ def kept_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 # ---------------------------------------------------------------- repeated rows
 
 
-def delivery_dedup_stream(spark: SparkSession, landing: str, out_path: str, checkpoint: str) -> None:
+def delivery_dedup_stream(
+    spark: SparkSession, notices: str, out_path: str, checkpoint: str, deliveries_per_step: int = 8
+) -> None:
     """Drop rows repeating an earlier one (all columns but ingested_at); keep first arrivals.
 
-    Spark's streaming de-duplication keeps one row per distinct key in its
-    state store across micro-batches. One delivery per micro-batch keeps the
-    first arrival: a delivery's own repeats are identical rows.
+    A repeat names the same shard file, so a step reads only the stored rows of the files that it delivers.
+    They lie in one folder per file, and no other state is kept.
     """
-    stream = delivery_stream(spark, landing, fact_schema(), files_per_batch=1)
-    deduped = stream.dropDuplicates(DEDUP_COLUMNS)
-    run_until_drained(deduped.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint)
 
+    def handle(df: DataFrame, step: int) -> None:
+        rows = df.withColumn("fresh", F.lit(True))
+        if path_exists(spark, out_path):
+            files = bounded_broadcast(df.select("source_file").distinct())
+            stored = first_arrivals(spark, out_path, before=step).join(files, "source_file", "left_semi")
+            rows = rows.unionByName(stored.withColumn("fresh", F.lit(False)))
+        first = rows.groupBy(*DEDUP_COLUMNS).agg(F.min("ingested_at").alias("ingested_at"), F.bool_and("fresh").alias("fresh"))
+        new = first.where("fresh").select(*FACT_NAMES)
+        new.write.mode("overwrite").partitionBy("source_file").parquet(batch_folder(out_path, step))
 
-# ---------------------------------------------------------------- alerts
+    run_deliveries(spark, notices, fact_schema(), handle, checkpoint, deliveries_per_step)
 
-ALERT_SCHEMA = "UniqueCarrier string, flight_date date, nb_cancelled bigint, nb_fligts bigint, alert_time timestamp"
-ALERT_STATE = "nb_fligts long, nb_cancelled long, alerted boolean"
 
+def first_arrivals(spark: SparkSession, out_path: str, before: int | None = None) -> DataFrame:
+    """The distinct rows stored so far, or those of the steps before ``before``."""
+    stored = spark.read.schema(fact_schema().add("batch_id", "long")).parquet(out_path)
+    return (stored if before is None else stored.where(F.col("batch_id") < before)).select(*FACT_NAMES)
 
-def _alert_groups(min_cancelled: int, min_percent: float):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        carrier, day = key
-        n, c, alerted = state.get if state.exists else (0, 0, False)
-        rows = pd.concat(list(batches), ignore_index=True)
-        per = rows.groupby("ingested_at", sort=True).agg(n=("cancelled", "size"), c=("cancelled", "sum"))
-        out = []
-        for t, r in per.iterrows():
-            n += int(r["n"])
-            c += int(r["c"])
-            if not alerted and c >= min_cancelled and c * 100.0 / n >= min_percent:
-                out.append((carrier, day, c, n, t))
-                alerted = True
-        state.update((n, c, alerted))
-        yield pd.DataFrame(out, columns=["UniqueCarrier", "flight_date", "nb_cancelled", "nb_fligts", "alert_time"])
 
-    return update
+# ---------------------------------------------------------------- alerts
+
+ALERT_SCHEMA = "UniqueCarrier string, flight_date date, nb_cancelled bigint, nb_fligts bigint, alert_time timestamp"
+COUNT_SCHEMA = "UniqueCarrier string, flight_date date, ingested_at timestamp, fligts bigint, cancelled bigint, batch_id bigint"
 
 
 def cancel_alerts_stream(
     spark: SparkSession,
-    landing: str,
+    notices: str,
     alerts_path: str,
+    counts_path: str,
     checkpoint: str,
     min_cancelled: int = 2,
     min_percent: float = 25.0,
-    files_per_batch: int = 4,
+    deliveries_per_step: int = 8,
 ) -> None:
     """Alert once per (carrier, flight day) when cancellations first pass both thresholds.
 
-    Running totals live in per-group state (checkpointed); each group's rows
-    of a micro-batch are taken in delivery order, so the alert carries the
-    totals and the delivery time of the exact delivery that crossed.
+    Each delivery leaves one row of counts per carrier and day. Running totals over these rows, in delivery
+    order, tell which delivery crossed; the alert carries its totals and its time.
     """
-    stream = delivery_stream(spark, landing, fact_schema(), files_per_batch)
-    rows = stream.select(
-        "UniqueCarrier",
-        flight_date("Year", "Month", "DayofMonth").alias("flight_date"),
-        "ingested_at",
-        (F.col("Cancelled") == 1).cast("int").alias("cancelled"),
-    ).where(F.col("flight_date").isNotNull()).fillna(0, subset=["cancelled"])
-    alerts = rows.groupBy("UniqueCarrier", "flight_date").applyInPandasWithState(
-        _alert_groups(min_cancelled, min_percent), ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    run_until_drained(alerts.writeStream.format("parquet").option("path", alerts_path).outputMode("append"), checkpoint)
+    group = ["UniqueCarrier", "flight_date"]
+    so_far = Window.partitionBy(*group).orderBy("ingested_at")
+
+    def handle(df: DataFrame, step: int) -> None:
+        dated = df.withColumn("flight_date", flight_date("Year", "Month", "DayofMonth")).where("flight_date is not null")
+        counts = dated.groupBy(*group, "ingested_at").agg(
+            F.count(F.lit(1)).alias("fligts"), F.count_if(F.col("Cancelled") == 1).alias("cancelled")
+        )
+        counts.write.mode("overwrite").parquet(batch_folder(counts_path, step))
+        stored = spark.read.schema(COUNT_SCHEMA).parquet(counts_path).where(F.col("batch_id") <= step)
+        totals = stored.select(
+            *group,
+            F.sum("cancelled").over(so_far).alias("nb_cancelled"),
+            F.sum("fligts").over(so_far).alias("nb_fligts"),
+            F.col("ingested_at").alias("alert_time"),
+            "batch_id",
+        )
+        passed = totals.where(
+            (F.col("nb_cancelled") >= min_cancelled) & (F.col("nb_cancelled") / F.col("nb_fligts") * 100 >= min_percent)
+        )
+        first = passed.groupBy(*group).agg(
+            F.min_by(F.struct("nb_cancelled", "nb_fligts", "alert_time", "batch_id"), "alert_time").alias("first")
+        )
+        alerts = first.select(*group, "first.*").where(F.col("batch_id") == step).drop("batch_id")
+        alerts.write.mode("overwrite").parquet(batch_folder(alerts_path, step))
+
+    run_deliveries(spark, notices, fact_schema(), handle, checkpoint, deliveries_per_step)
+
+
+def raised_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """Every alert raised so far."""
+    return spark.read.schema(ALERT_SCHEMA).parquet(alerts_path).drop("batch_id")

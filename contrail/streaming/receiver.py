@@ -1,22 +1,18 @@
 """Receiving side of a shared table kept current from a stream of change versions.
 
-Change versions land as files (one or more per version, possibly repeated).
-Each micro-batch keeps, per version, the rows of a single file carrying it,
-so a version delivered twice counts once, then hands the versions above the
-last applied one to the shared copy, which applies them and records the new
-version. A replayed micro-batch finds its versions already applied.
+Each change version lands as a folder of any number of files and is announced by a notice, possibly
+more than once. The versions above the last applied one are applied whole, in order, and the new
+version is recorded with the copy. A repeated notice or a restart finds its versions already applied.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from contrail.operators.joins import bounded_broadcast
 from contrail.plans.sharing import SharedCopy
 from contrail.sources.schema import source_schema
-from contrail.streaming.runner import delivery_stream, each_batch, run_until_drained
+from contrail.streaming.runner import run_deliveries
 
 SHARED_COLUMNS = [f.name for f in source_schema().fields] + ["source_file"]
 
@@ -32,27 +28,15 @@ def change_schema() -> StructType:
     )
 
 
-def one_copy_per_version(changes: DataFrame) -> DataFrame:
-    """Rows of one file per version: the first file (by path) that carries it.
-
-    The choice is an aggregation to one row per version, broadcast back, so
-    no version's rows are gathered into a single task.
-    """
-    first = changes.groupBy("_commit_version").agg(F.min("__file").alias("__file"))
-    return changes.join(bounded_broadcast(first), on=["_commit_version", "__file"], how="left_semi").drop("__file")
-
-
-def receiver_sync_stream(spark: SparkSession, landing: str, copy_folder: str, checkpoint: str,
-                         files_per_batch: int = 8) -> SharedCopy:
-    """Apply every landed change version once, in order, to the shared copy."""
+def receiver_sync_stream(
+    spark: SparkSession, notices: str, copy_folder: str, checkpoint: str, versions_per_step: int = 8
+) -> SharedCopy:
+    """Apply every announced change version once, in order, to the shared copy."""
     copy = SharedCopy(spark, copy_folder, SHARED_COLUMNS)
     copy.bootstrap(spark.createDataFrame([], source_schema().add("source_file", StringType())), version=0)
 
-    def apply(df: DataFrame, batch_id: int) -> None:
-        copy.apply(one_copy_per_version(df))
+    def apply(changes: DataFrame, step: int) -> None:
+        copy.apply(changes)
 
-    stream = delivery_stream(spark, landing, change_schema(), files_per_batch).withColumn(
-        "__file", F.col("_metadata.file_path")
-    )
-    run_until_drained(stream.writeStream.foreachBatch(each_batch(apply)), checkpoint)
+    run_deliveries(spark, notices, change_schema(), apply, checkpoint, versions_per_step)
     return copy

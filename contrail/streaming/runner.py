@@ -8,6 +8,10 @@ allows, then stop. Progress lives in the checkpoint folder, so the next run
 (after new files land, or after a crash) continues exactly where the last
 committed micro-batch ended.
 
+Jobs whose result depends on whole deliveries, or on their order, read notices instead: one row
+(delivery, folder) for each delivery, written after all files of its folder have landed. ``delivery`` is
+a number that grows with delivery time. However many files a delivery has, its rows are handled together.
+
 Sinks that write from ``foreachBatch`` write each micro-batch to a folder
 named by its batch id and overwrite it: a micro-batch replayed after a
 failure replaces its own earlier output instead of adding to it, which
@@ -22,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+NOTICE_SCHEMA = "delivery bigint, folder string"
+
 
 def delivery_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """Stream of rows from Parquet files landing under ``landing`` (any sub-folder), oldest first."""
@@ -44,6 +50,31 @@ def run_until_drained(writer: DataStreamWriter, checkpoint: str, name: str | Non
         raise query.exception()
 
 
+def run_deliveries(
+    spark: SparkSession,
+    notices: str,
+    schema: StructType,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    deliveries_per_step: int = 8,
+) -> None:
+    """Call ``handle(rows, step)`` on the deliveries announced since the last run, oldest first.
+
+    Each step reads a few whole deliveries and is numbered by its latest one. After a stop, the steps of the
+    unfinished micro-batch are repeated with the same numbers and the same rows.
+    """
+
+    def announced(df: DataFrame, batch_id: int) -> None:
+        found = sorted({(notice.delivery, notice.folder) for notice in df.collect()})
+        for start in range(0, len(found), deliveries_per_step):
+            step = found[start : start + deliveries_per_step]
+            rows = spark.read.schema(schema).parquet(*[folder for _, folder in step])
+            each_batch(handle)(rows, step[-1][0])
+
+    stream = spark.readStream.schema(NOTICE_SCHEMA).parquet(notices)
+    run_until_drained(stream.writeStream.foreachBatch(announced), checkpoint)
+
+
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id:012d}"
 

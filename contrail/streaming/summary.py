@@ -28,7 +28,7 @@ from contrail.operators.joins import bounded_broadcast
 from contrail.operators.ranking import rank_desc
 from contrail.session import path_exists
 from contrail.sources.schema import SUMMARY_NAMES, fact_schema, summary_schema
-from contrail.streaming.runner import batch_folder, delivery_stream, each_batch, run_until_drained
+from contrail.streaming.runner import batch_folder, run_deliveries
 
 KEY = ["Year", "Month", "Origin", "UniqueCarrier"]
 
@@ -106,10 +106,9 @@ class StreamingSummary:
 
 
 def summary_upsert_stream(
-    spark: SparkSession, landing: str, root: str, checkpoint: str, files_per_batch: int = 4
+    spark: SparkSession, notices: str, root: str, checkpoint: str, deliveries_per_step: int = 8
 ) -> StreamingSummary:
-    """Merge every landed delivery into the summary; returns the summary store."""
+    """Merge every announced delivery, whole, into the summary; returns the summary store."""
     store = StreamingSummary(spark, root)
-    stream = delivery_stream(spark, landing, fact_schema(), files_per_batch)
-    run_until_drained(stream.writeStream.foreachBatch(each_batch(store.merge)), checkpoint)
+    run_deliveries(spark, notices, fact_schema(), store.merge, checkpoint, deliveries_per_step)
     return store
