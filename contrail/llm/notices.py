@@ -3,14 +3,17 @@
 A text is reduced to its lower-cased words with single spaces. A notice that may have ``k`` edits is
 split into ``k + 1`` pieces: whatever the edits, one piece stands there unchanged. The
 pieces are found by plain search, and only around them does the regex library match the notice
-with at most ``k`` edits, which gives the span and the number of edits.
+with at most ``k`` edits, which gives the span and the number of edits. The edits belong to the words
+around a licence's name and version; these themselves must stand there unchanged or nearly so.
 
-Defined results: a NULL text is empty and has no notice. Overlapping finds of a notice count
-once, the one with fewest edits. Other columns play no part; equal rows get equal results.
+Defined results: a NULL text is empty and has no notice. Overlapping finds of a label count
+once: the exact phrase, else the one with fewest edits, else the longest notice. Other columns play no
+part; equal rows get equal results.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from functools import cache
 
 import numpy as np
@@ -24,21 +27,25 @@ from contrail.llm.blocks import blocks
 from contrail.llm.frames import add_columns
 from contrail.sources.tables import read_table
 
-# (label, words, edits allowed). Those with no edits are the exact phrases, counted at every place.
+# (label, words), counted at every place where they stand unchanged.
 PHRASES = [
-    ("mit", "under the mit license", 0),
-    ("apache-2", "apache license version 2", 0),
-    ("cc-by-nc", "cc by nc", 0),
+    ("mit", "under the mit license"),
+    ("apache-2", "apache license version 2"),
+    ("cc-by-nc", "cc by nc"),
 ]
+# (label, parts of the notice with the edits allowed in each, edits allowed in all). The parts that tell
+# licences apart allow few or none: with three edits "mit" is "bsd".
 NOTICES = [
-    ("mit", "released under the mit license", 3),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy", 5),
-    ("apache-2", "licensed under the apache license version 2", 4),
-    ("bsd", "redistribution and use in source and binary forms with or without modification", 5),
-    ("gpl", "under the terms of the gnu general public license", 4),
-    ("cc-by", "licensed under a creative commons attribution", 4),
-    ("all-rights-reserved", "all rights reserved", 2),
+    ("mit", (("released under the", 3), ("mit", 0), ("license", 2)), 3),
+    ("mit", (("permission is hereby granted free of charge to any person obtaining a copy", 5),), 5),
+    ("apache-2", (("licensed under the", 4), ("apache", 2), ("license version", 4), ("2", 0)), 4),
+    ("bsd", (("redistribution and use in source and binary forms with or without modification", 5),), 5),
+    ("gpl", (("under the terms of the", 4), ("gnu", 2), ("general public license", 4)), 4),
+    ("cc-by", (("licensed under a creative commons attribution", 4),), 4),
+    ("all-rights-reserved", (("all rights reserved", 2),), 2),
 ]
+# What follows a notice of another licence that begins with the same words.
+OTHERWISE = {"cc-by": b" ?(?:non ?comm|share ?alike|no ?deriv)"}
 
 # Letters in lower case, digits and non-ASCII bytes stay; everything else separates words.
 _FOLD = np.full(256, 32, np.uint8)
@@ -70,8 +77,16 @@ def seeds(words: str, edits: int) -> list[tuple[int, bytes]]:
 
 
 @cache
-def _pattern(words: str, edits: int) -> regex.Pattern:
-    return regex.compile(b"(?b)(?<= )(?:" + words.encode() + b"){e<=%d}(?= )" % edits)
+def _searched(label: str, parts: tuple, edits: int) -> tuple[regex.Pattern, list[tuple[int, bytes]], list[list[bytes]]]:
+    """The pattern of a notice, the pieces to search for, and for each part the pieces of which one must be near."""
+    # An edit may put in neither a digit, which would change a version, nor a line break.
+    loose = [b"(?:%s){e<=%d:[^0-9\n]}" % (words.encode(), few) if few else words.encode() for words, few in parts]
+    unless = b"(?!%s)" % OTHERWISE[label] if label in OTHERWISE else b""
+    pattern = regex.compile(b"(?b)(?<= )" + b"(?: ){d<=1}".join(loose) + b"(?= )" + unless)
+    whole = " ".join(words for words, _ in parts)
+    names = [words for words, few in parts if not few and len(words) > 2]
+    pieces = [(whole.index(names[0]), names[0].encode())] if names else seeds(whole, edits)
+    return pattern, pieces, [[piece for _, piece in seeds(*part)] for part in parts]
 
 
 def _places(folded: bytes, piece: bytes):
@@ -81,22 +96,45 @@ def _places(folded: bytes, piece: bytes):
         at = folded.find(piece, at + 1)
 
 
-def find_notice(folded: bytes, words: str, edits: int) -> list[tuple[int, int, int]]:
-    """Start, end and edits of each place of a notice in folded text (words between single spaces)."""
-    if not edits:
-        return [(at + 1, at + 1 + len(words), 0) for at in _places(folded, b" " + words.encode() + b" ")]
-    found = {}
-    for offset, piece in seeds(words, edits):
+def find_phrase(folded: bytes, words: str) -> list[tuple[int, int]]:
+    """Start and end of each place of a phrase in folded text (words between single spaces)."""
+    return [(at + 1, at + 1 + len(words)) for at in _places(folded, b" " + words.encode() + b" ")]
+
+
+def find_notice(folded: bytes, label: str, parts: tuple, edits: int) -> set[tuple[int, int, int]]:
+    """Edits, start and end of the places of a notice in folded text; they may overlap."""
+    pattern, pieces, needed = _searched(label, parts, edits)
+    length = sum(len(words) + 1 for words, _ in parts) - 1
+    found = set()
+    for offset, piece in pieces:
         for at in _places(folded, piece):
-            start = max(0, at - offset - edits - 1)
-            hit = _pattern(words, edits).search(folded, start, at - offset + len(words) + edits + 1)
-            if hit and b"\n" not in hit.group():
-                found[hit.span()] = sum(hit.fuzzy_counts)
-    best: list[tuple[int, int, int]] = []
-    for (start, end), count in sorted(found.items(), key=lambda x: (x[1], x[0])):
-        if all(end <= s or start >= e for s, e, _ in best):
-            best.append((start, end, count))
-    return sorted(best)
+            start, stop = max(0, at - offset - edits - 1), at - offset + length + edits + 1
+            near = folded[start:stop]
+            if all(any(p in near for p in some) for some in needed):
+                # What follows is looked at too, so the end of the search lies behind it.
+                hit = pattern.search(folded, start, stop + 16 if label in OTHERWISE else stop)
+                if hit and sum(hit.fuzzy_counts) <= edits:
+                    found.add((sum(hit.fuzzy_counts), *hit.span()))
+    return found
+
+
+def find_all(folded: bytes) -> list[tuple[str, int, int, int, int]]:
+    """Label, start, end, edits and length of every find; of finds of a label that overlap, the best one."""
+    best = [(label, start, end, 0, 0) for label, words in PHRASES for start, end in find_phrase(folded, words)]
+    taken: dict[str, list[tuple[int, int]]] = {}
+    for label, start, end, _, _ in best:
+        insort(taken.setdefault(label, []), (start, end))
+    finds = []
+    for label, parts, edits in NOTICES:
+        length = sum(len(words) + 1 for words, _ in parts) - 1
+        finds += [(count, -length, start, end, label) for count, start, end in find_notice(folded, label, parts, edits)]
+    for count, length, start, end, label in sorted(finds):
+        spans = taken.setdefault(label, [])
+        after = bisect_left(spans, (start, end))
+        if (after == 0 or spans[after - 1][1] <= start) and (after == len(spans) or spans[after][0] >= end):
+            spans.insert(after, (start, end))
+            best.append((label, start, end, count, -length))
+    return best
 
 
 def scan(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[list[dict]]]:
@@ -115,14 +153,12 @@ def scan(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[list[d
 
     found: list[list[dict]] = [[] for _ in range(documents)]
     text = folded.tobytes()
-    for label, notice, edits in PHRASES + NOTICES:
-        for start, end, count in find_notice(text, notice, edits):
-            document = int(np.searchsorted(ends, start))
-            a, b = np.searchsorted(starts, [start, end - 1], "right") - 1 - first[document]
-            found[document].append(
-                {"label": label, "first_word": max(0, int(a)), "last_word": int(b), "edits": count, "length": len(notice)}
-                | {"length": len(notice) if edits else 0}
-            )
+    for label, start, end, edits, length in find_all(text):
+        document = int(np.searchsorted(ends, start))
+        a, b = np.searchsorted(starts, [start, end - 1], "right") - 1 - first[document]
+        found[document].append(
+            {"label": label, "first_word": max(0, int(a)), "last_word": int(b), "edits": edits, "length": length}
+        )
     return words, found
 
 

@@ -148,6 +148,22 @@ def test_notices_with_and_without_errors(docs, no_docs):
     assert notices.scan_notices(no_docs).count() == 0
 
 
+def labels_of(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [sorted({m.label for m in r.notices}) for r in notices.scan_notices(rows).orderBy("doc_id").collect()]
+
+
+def test_notices_of_other_licences_get_no_label(spark):
+    texts = [
+        "Released under the BSD license",
+        "Released under the GPL license",
+        "Licensed under the Apache License, version 1.1",
+        "Under the terms of the GNU Lesser General Public License",
+        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 licence",
+    ]
+    assert labels_of(spark, texts) == [[]] * len(texts)
+
+
 def test_tokens_decode_to_the_text(docs, no_docs):
     encoded = tokens.encode(docs, RANKS)
     for r in tokens.decode(encoded, RANKS).collect():
