@@ -37,10 +37,19 @@ PHRASES = [
 # licences apart allow few or none: with three edits "mit" is "bsd".
 NOTICES = [
     ("mit", (("released under the", 3), ("mit", 0), ("license", 2)), 3),
+    ("mit", (("under the", 2), ("mit", 0), ("license", 2)), 3),
+    ("mit", (("the", 1), ("mit", 0), ("license", 2)), 2),
     ("mit", (("permission is hereby granted free of charge to any person obtaining a copy", 5),), 5),
     ("apache-2", (("licensed under the", 4), ("apache", 2), ("license version", 4), ("2", 0)), 4),
+    ("apache-2", (("apache", 1), ("license version", 3), ("2", 0)), 3),
+    ("apache-2", (("apache", 0), ("license", 2), ("2", 0)), 2),
+    ("apache-2", (("apache", 0), ("license", 2), ("v2", 0)), 2),
     ("bsd", (("redistribution and use in source and binary forms with or without modification", 5),), 5),
     ("gpl", (("under the terms of the", 4), ("gnu", 2), ("general public license", 4)), 4),
+    ("gpl", (("gnu", 1), ("general public license", 4)), 4),
+    ("cc-by-nc", (("cc", 0), ("by", 1), ("nc", 0)), 2),
+    ("cc-by-nc", (("creative commons", 3), ("attribution", 2), ("noncommercial", 3)), 4),
+    ("cc-by", (("creative commons", 3), ("attribution", 2)), 4),
     ("cc-by", (("licensed under a creative commons attribution", 4),), 4),
     ("all-rights-reserved", (("all rights reserved", 2),), 2),
 ]

@@ -164,6 +164,19 @@ def test_notices_of_other_licences_get_no_label(spark):
     assert labels_of(spark, texts) == [[]] * len(texts)
 
 
+def test_short_notices_are_found_in_any_wording(spark):
+    texts = {
+        "This work is licensed under the GNU General Public License, version 3.": "gpl",
+        "Licensed under the MIT licence": "mit",
+        "Use it by the terms of the MIT Lisence.": "mit",
+        "Apache Licence v2.0": "apache-2",
+        "Licensed under CC-BYNC 4.0": "cc-by-nc",
+        "A Creative Commons Attribution-NonCommercial work": "cc-by-nc",
+        "Creative Comons Attribution 4.0": "cc-by",
+    }
+    assert labels_of(spark, texts) == [[label] for label in texts.values()]
+
+
 def test_tokens_decode_to_the_text(docs, no_docs):
     encoded = tokens.encode(docs, RANKS)
     for r in tokens.decode(encoded, RANKS).collect():
