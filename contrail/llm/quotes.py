@@ -1,9 +1,11 @@
 """Rebuild conversations from messages that quote each other, and drop the quotes.
 
 In mail and forum threads a reply repeats lines of what it answers behind ``>`` marks, one mark per
-level. Each quoted line is normalised and looked up among the lines that earlier messages of the conversation
-wrote themselves. The message that wrote most lines of the shallowest level found is the one answered.
-Following the answers up gives every message its thread and its depth in it.
+level. Each quoted line, and each level's quoted passage as a whole, is normalised and looked up among what
+earlier messages of the conversation wrote themselves; the latest of them that wrote it gets its vote. At the
+shallowest level found, a message quoted whole is the one answered, else the one with most lines that nobody
+else had written, else the one with most lines. So greetings and signatures that come again and again do not
+lead to another message. Following the answers up gives every message its thread and its depth in it.
 
 Defined results: a message that quotes nothing known starts a thread of its own; a NULL text is empty;
 rows that repeat a conversation and turn count as one message with all their lines, and each stays in the result; a
@@ -12,7 +14,7 @@ message without conv_id or turn starts its own thread. The result is sorted by c
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.session import cut_lineage
@@ -34,28 +36,54 @@ def own_text(text: str) -> Column:
 
 
 def _passages(messages: DataFrame) -> DataFrame:
-    """(conv_id, turn, level, passage) for every line with text; level 0 is the message's own."""
-    split = messages.select("conv_id", "turn", F.explode(lines("text")).alias("line"))
-    marks = F.regexp_extract("line", MARKS, 0)
-    said = F.lower(F.trim(F.regexp_replace(F.expr("substring(line, length(marks) + 1)"), r"\s+", " ")))
-    level = F.length(F.regexp_replace("marks", "[^>]", ""))
+    """(conv_id, turn, level, whole, passage) for every line with text, and for all lines of a level together.
+
+    Level 0 is the message's own. Lines that introduce a quote are no part of a whole passage.
+    """
+
+    def read(line: Column) -> Column:
+        bare = F.regexp_replace(line, MARKS, "")
+        return F.struct(
+            F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), "[^>]", "")).alias("level"),
+            F.lower(F.trim(F.regexp_replace(bare, r"\s+", " "))).alias("said"),
+            bare.rlike(INTRODUCTION).alias("introduces"),
+        )
+
+    def together(level: Column) -> Column:
+        of_level = F.filter("lines", lambda line: (line["level"] == level) & ~line["introduces"])
+        said = F.array_join(F.transform(of_level, lambda line: line["said"]), "\n")
+        return F.struct(level.alias("level"), F.lit(True).alias("whole"), said.alias("said"))
+
+    spoken = messages.select(
+        "conv_id", F.col("turn").cast("long").alias("turn"), F.filter(F.transform(lines("text"), read), lambda line: line["said"] != "").alias("lines")
+    )
+    single = F.transform("lines", lambda line: F.struct(line["level"].alias("level"), F.lit(False).alias("whole"), line["said"].alias("said")))
+    levels = F.array_distinct(F.transform("lines", lambda line: line["level"]))
     return (
-        split.withColumn("marks", marks)
-        .select("conv_id", "turn", level.alias("level"), said.alias("said"))
-        .where("said != ''")
-        .select("conv_id", "turn", "level", F.sha2("said", 256).alias("passage"))
+        spoken.select("conv_id", "turn", F.explode(F.concat(single, F.transform(levels, together))).alias("p"))
+        .where("p.said != ''")
+        .select("conv_id", "turn", "p.level", "p.whole", F.sha2("p.said", 256).alias("passage"))
     )
 
 
 def answered(messages: DataFrame) -> DataFrame:
     """(conv_id, turn, parent_turn) for every message that quotes an earlier one of its conversation."""
     passages = _passages(messages.where("conv_id is not null and turn is not null"))
-    # Whoever wrote a line first is its author, so a common line has one row per conversation.
-    authors = passages.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("author"))
-    quoted = passages.where("level > 0").groupBy("conv_id", "turn", "level", "passage").agg(F.count(F.lit(1)).alias("lines"))
-    found = quoted.join(authors, ["conv_id", "passage"]).where("author < turn")
-    votes = found.groupBy("conv_id", "turn", "level", "author").agg(F.sum("lines").alias("lines"))
-    best = F.max_by("author", F.struct(-F.col("level"), "lines", "author"))
+    counted = passages.groupBy("conv_id", "passage", "whole", "turn", "level").agg(F.count(F.lit(1)).alias("lines"))
+    # One pass in the order of turns finds each line's latest writer, so a common line makes no more rows.
+    before = Window.partitionBy("conv_id", "passage", "whole").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    wrote = F.when(F.col("level") == 0, F.col("turn"))
+    found = counted.withColumns({"author": F.max(wrote).over(before), "writers": F.count(wrote).over(before)})
+    votes = (
+        found.where("level > 0 and author is not null")
+        .groupBy("conv_id", "turn", "level", "author")
+        .agg(
+            F.max("whole").alias("whole"),
+            F.sum(F.when(~F.col("whole") & (F.col("writers") == 1), F.col("lines")).otherwise(0)).alias("own"),
+            F.sum(F.when(~F.col("whole"), F.col("lines")).otherwise(0)).alias("lines"),
+        )
+    )
+    best = F.max_by("author", F.struct(-F.col("level"), "whole", "own", "lines", "author"))
     return votes.groupBy("conv_id", "turn").agg(best.alias("parent_turn"))
 
 

@@ -238,6 +238,26 @@ def test_quotes_link_replies_and_go(spark):
     assert quotes.link_quotations(messages.limit(0)).count() == 0
 
 
+def test_lines_that_come_again_do_not_mislead_quotes(spark):
+    # Made-up messages: one writer signs each of theirs with the same two lines.
+    signed = "\nBest wishes\nAnn"
+    rows = [
+        (1, 0, "user", "First matter." + signed),
+        (1, 1, "user", "Second matter." + signed),
+        (1, 2, "user", "Third matter.\nIt is long." + signed),
+        (1, 3, "user", "Fourth matter." + signed),
+        (1, 4, "assistant", "> Third matter.\n> It is long.\n> Best wishes\n> Ann\nAll of it."),
+        (1, 5, "assistant", "> Second matter.\n> Best wishes\n> Ann\nAll of it, too."),
+        (1, 6, "assistant", "> Third matter.\n> Best wishes\n> Ann\nA part of it."),
+        (1, 7, "user", "Thanks."),
+        (1, 8, "user", "Thanks."),
+        (1, 9, "assistant", "> Thanks.\nWelcome."),
+    ]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {r.turn: r.parent_turn for r in quotes.link_quotations(messages).collect()}
+    assert got == {0: None, 1: None, 2: None, 3: None, 4: 2, 5: 1, 6: 2, 7: None, 8: None, 9: 8}
+
+
 def test_digest_is_of_the_normalised_text(docs):
     first = next(r for r in exact.find_copies(docs).collect() if r.doc_id == 12)
     assert first.text_sha256 == hashlib.sha256(b" ").hexdigest()
