@@ -32,9 +32,9 @@ from contrail.sources.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
-# A pair at the threshold shares no band with a probability of (1 - 0.8**8)**40, about 0.0006, and a pair at
-# 0.5 shares one with 0.15, so texts that only have a common passage seldom meet.
-BANDS, ROWS = 40, 8
+# A pair at the threshold shares no band with a probability of (1 - 0.8**8)**55, about 0.00004, and a pair at
+# 0.5 shares one with 0.19, so texts that only have a common passage seldom meet.
+BANDS, ROWS = 55, 8
 PLACES = BANDS * ROWS
 WORDS = 32
 

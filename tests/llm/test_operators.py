@@ -117,6 +117,10 @@ def test_signatures_estimate_weighted_similarity():
     assert np.mean(agree) == pytest.approx(truth, abs=0.03)
 
 
+def test_pairs_at_the_threshold_hardly_ever_miss_each_other():
+    assert (1 - near.SIMILARITY**near.ROWS) ** near.BANDS < 0.00005
+
+
 def test_near_copies_form_groups(docs, no_docs):
     groups = {}
     for r in near.find_near_copies(docs).collect():
