@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.llm import exact, mixing, near, quality, tokens
 from contrail.session import fresh_path
@@ -38,8 +39,13 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with their token ids, by the rank file in the folder TOKENIZER_DIR."""
-    return tokens.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANK_FILE))
+    """Documents with their token ids, and whether these decode to the text again (``restored``).
+
+    The rank file lies in the folder TOKENIZER_DIR.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANK_FILE)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return tokens.decode(tokens.encode(docs, path), path).withColumn("restored", F.col("decoded") == text).drop("decoded")
 
 
 STAGES = [
