@@ -57,10 +57,10 @@ SELECT year, UniqueCarrier, nb_cancelled, percent_cancelled, canceled_rank FROM
 """
 
 
-def monthly_origin_carrier_rank(facts: DataFrame, year: int = 1998) -> DataFrame:
-    """Every (month, origin, carrier) of one year with its measures, ranked within the month."""
-    year_rows = facts.where(F.col("Year") == F.lit(year)).select("Year", "Month", "Origin", "UniqueCarrier", "Cancelled")
-    g = _cancel_groups(year_rows, ["Year", "Month", "Origin", "UniqueCarrier"])
+def monthly_summary(facts: DataFrame) -> DataFrame:
+    """Every (year, month, origin, carrier) of ``facts`` with its measures, ranked within the month."""
+    rows = facts.select("Year", "Month", "Origin", "UniqueCarrier", "Cancelled")
+    g = _cancel_groups(rows, ["Year", "Month", "Origin", "UniqueCarrier"])
     ranked = with_rank(g, "percent_cancelled", "canceled_rank", ["Year", "Month"])
     return ranked.select(
         F.col("Year").alias("year"),
@@ -74,6 +74,11 @@ def monthly_origin_carrier_rank(facts: DataFrame, year: int = 1998) -> DataFrame
     )
 
 
+def monthly_origin_carrier_rank(facts: DataFrame, year: int = 1998) -> DataFrame:
+    """Every (month, origin, carrier) of one year with its measures, ranked within the month."""
+    return monthly_summary(facts.where(F.col("Year") == F.lit(year)))
+
+
 def monthly_origin_carrier_rank_sql(year: int) -> str:
     """Reference SQL of the monthly summary rows of one year."""
     return f"""
