@@ -192,6 +192,20 @@ def components(edges: DataFrame) -> DataFrame:
             return parts
 
 
+def joined(parts: DataFrame, edges: DataFrame) -> DataFrame:
+    """``parts`` after new (a, b) edges. Only links between different parts count, each once, however many edges make it."""
+    ends = [parts.select(F.col("node").alias(end), F.col("part").alias(f"part_{end}")) for end in ("a", "b")]
+    between = edges.join(ends[0], "a", "left").join(ends[1], "b", "left").select(
+        "a", "b", F.coalesce("part_a", "a").alias("part_a"), F.coalesce("part_b", "b").alias("part_b")
+    )
+    between = cut_lineage(between.where("part_a != part_b"))
+    links = between.select(F.least("part_a", "part_b").alias("a"), F.greatest("part_a", "part_b").alias("b")).distinct()
+    merged = components(links).select(F.col("node").alias("part"), F.col("part").alias("whole"))
+    alone = between.select(F.inline(F.array(*(F.struct(F.col(e).alias("node"), F.col(f"part_{e}").alias("part")) for e in "ab"))))
+    every = parts.unionByName(alone.where("node = part")).distinct()
+    return cut_lineage(every.join(merged, "part", "left").select("node", F.coalesce("whole", "part").alias("part")))
+
+
 def _apart(members: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Members (band, node, part, least) of buckets with several parts, and those outside the part of ``least``, the smallest node."""
     known = members.join(parts, "node", "left").select("band", "node", F.coalesce("part", "node").alias("part"))
@@ -221,19 +235,17 @@ def near_parts(texts: DataFrame) -> DataFrame:
     wanted = members.select("node").distinct()
     texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")).write.parquet(path)
     single = texts.sparkSession.read.schema("node long, text string").parquet(path)
-    edges = cut_lineage(verify(pairs, single))
-    parts = components(edges)
+    parts = components(cut_lineage(verify(pairs, single)))
 
     def join_more(met: DataFrame) -> None:
         """Verify the (node, other) pairs not seen before and bring the parts up to date."""
-        nonlocal pairs, edges, parts
+        nonlocal pairs, parts
         new = met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
         new = cut_lineage(new.join(pairs, ["a", "b"], "left_anti"))
         more = cut_lineage(verify(new, single))
         pairs = pairs.unionByName(new)
         if not more.isEmpty():
-            edges = edges.unionByName(more)
-            parts = components(edges)
+            parts = joined(parts, more)
 
     possible = may_be_similar("size", "bits", "other_size", "other_bits")
     _, outside = _apart(members, parts)

@@ -97,11 +97,23 @@ def decode(encoded: DataFrame, rank_path: str, pattern: str = SPLIT_PATTERN, kee
     return add_columns(encoded, derive, [StructField("decoded", BinaryType())], keep)
 
 
+def round_trip(documents: DataFrame, rank_path: str, pattern: str = SPLIT_PATTERN, keep: list[str] | None = None) -> DataFrame:
+    """``documents`` with ``token_ids`` and what they decode to (``decoded``), both made in one pass over the texts."""
+    with open(rank_path, "rb") as f:
+        ranks = f.read()
+
+    def derive(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        encoding = encoder(ranks, pattern)
+        ids = [encode_text(encoding, t.as_py() or "") for t in batch.column(batch.schema.get_field_index("text"))]
+        return {"token_ids": pa.array([i.tobytes() for i in ids], pa.binary()), "decoded": pa.array([encoding.decode_bytes(i) for i in ids], pa.binary())}
+
+    return add_columns(documents, derive, [StructField("token_ids", BinaryType()), StructField("decoded", BinaryType())], keep)
+
+
 def token_digests_from_tables(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: doc_id, n_tokens, ids_sha256, decoded_sha256."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
-    encoded = encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), path, keep=["doc_id"])
-    return decode(encoded, path).select(
+    return round_trip(read_table(spark, data_dir, "documents").select("doc_id", "text"), path, keep=["doc_id"]).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -8,6 +8,6 @@ def test_last_stage_compares_decoded_tokens_with_the_text(spark, docs, monkeypat
     encoded = corpus_pipeline.encode(spark, docs, "")
     assert encoded.columns == [*docs.columns, "token_ids", "restored"]
     assert [r.restored for r in encoded.collect()] == [True] * docs.count()
-    encode = tokens.encode
-    monkeypatch.setattr(tokens, "encode", lambda d, path: encode(d, path).selectExpr("* except (token_ids)", "substr(token_ids, 5) token_ids"))
+    trip = tokens.round_trip
+    monkeypatch.setattr(tokens, "round_trip", lambda d, path: trip(d, path).selectExpr("* except (decoded)", "substr(decoded, 2) decoded"))
     assert not any(r.restored for r in corpus_pipeline.encode(spark, docs.where("text != ''"), "").collect())
