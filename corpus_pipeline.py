@@ -3,6 +3,8 @@
 Each stage is a function of (spark, docs, data_dir) that returns a DataFrame. Its result is written
 as Parquet and read again as the next stage's documents, so a lost executor never sends the
 pipeline back further than one stage. All stages but the last return the columns of ``documents``.
+
+NULL texts are empty. Of rows that repeat, one stays; of an empty table, nothing is made but the result's columns.
 """
 
 from __future__ import annotations
@@ -45,7 +47,7 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANK_FILE)
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return tokens.decode(tokens.encode(docs, path), path).withColumn("restored", F.col("decoded") == text).drop("decoded")
+    return tokens.round_trip(docs, path).withColumn("restored", F.col("decoded") == text).drop("decoded")
 
 
 STAGES = [
@@ -59,6 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoded documents, after all stages."""
+    os.environ["TOKENIZER_DIR"]  # the last stage needs it; a missing one should show before the first
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         path = fresh_path(spark, name.replace(" ", "-"))
