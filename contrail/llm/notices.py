@@ -51,8 +51,32 @@ NOTICES = [
     ("cc-by-nc", (("creative commons", 3), ("attribution", 2), ("noncommercial", 3)), 4),
     ("cc-by", (("creative commons", 3), ("attribution", 2)), 4),
     ("cc-by", (("licensed under a creative commons attribution", 4),), 4),
+    ("cc-by-sa", (("creative commons", 3), ("attribution", 2), ("sharealike", 2)), 4),
+    ("cc-by-nd", (("creative commons", 3), ("attribution", 2), ("noderivatives", 3)), 4),
+    ("lgpl", (("gnu", 1), ("lesser", 1), ("general public license", 4)), 4),
+    ("lgpl", (("gnu", 1), ("library", 1), ("general public license", 4)), 4),
+    ("agpl", (("gnu", 1), ("affero", 1), ("general public license", 4)), 4),
+    ("mpl-2", (("mozilla public license", 3), ("2", 0)), 3),
+    ("mpl-2", (("mozilla public license version", 3), ("2", 0)), 3),
+    ("mit", (("mit", 0), ("license", 1)), 1),
+    ("bsd", (("bsd", 0), ("license", 1)), 1),
+    ("gpl", (("gpl", 0), ("license", 1)), 1),
     ("all-rights-reserved", (("all rights reserved", 2),), 2),
 ]
+# Short names of licences, as headings, tags and package files give them. An edit would make another name of them.
+SHORT_NAMES = {
+    "agpl": ["agpl", "agplv3"],
+    "apache-2": ["license identifier apache 2"],
+    "bsd": ["bsd 2 clause", "bsd 3 clause"],
+    "cc-by": ["cc by 2", "cc by 3", "cc by 4"],
+    "cc-by-nd": ["cc by nd"],
+    "cc-by-sa": ["cc by sa"],
+    "gpl": ["gpl 2", "gpl 3", "gpl v2", "gpl v3", "gplv2", "gplv3"],
+    "lgpl": ["lgpl", "lgplv2", "lgplv3"],
+    "mit": ["license identifier mit"],
+    "mpl-2": ["mpl 2"],
+}
+NOTICES += [(label, ((name, 0),), 0) for label, names in SHORT_NAMES.items() for name in names]
 # What follows a notice of another licence that begins with the same words.
 OTHERWISE = {"cc-by": b" ?(?:non ?comm|share ?alike|no ?deriv)"}
 

@@ -157,15 +157,35 @@ def labels_of(spark, texts):
     return [sorted({m.label for m in r.notices}) for r in notices.scan_notices(rows).orderBy("doc_id").collect()]
 
 
-def test_notices_of_other_licences_get_no_label(spark):
-    texts = [
-        "Released under the BSD license",
-        "Released under the GPL license",
-        "Licensed under the Apache License, version 1.1",
-        "Under the terms of the GNU Lesser General Public License",
-        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 licence",
-    ]
-    assert labels_of(spark, texts) == [[]] * len(texts)
+def test_each_notice_gets_its_own_licence_only(spark):
+    texts = {
+        "Released under the BSD license": ["bsd"],
+        "Released under the GPL license": ["gpl"],
+        "Licensed under the Apache License, version 1.1": [],
+        "Under the terms of the GNU Lesser General Public License": ["lgpl"],
+        "GNU Affero General Public License v3": ["agpl"],
+        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 licence": ["cc-by-sa"],
+        "Mozilla Public License 1.1": [],
+        "he came mit Lizenz, and cc by mail to gpl": [],
+    }
+    assert dict(zip(texts, labels_of(spark, list(texts)))) == texts
+
+
+def test_headings_and_tags_name_licences(spark):
+    texts = {
+        "MIT License": "mit",
+        "SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: Apache-2.0": "apache-2",
+        "GPL-3.0": "gpl",
+        "LGPL-2.1-or-later": "lgpl",
+        "BSD 3-Clause License": "bsd",
+        "Mozilla Public License 2.0": "mpl-2",
+        "Mozilla Public License, version 2.0": "mpl-2",
+        "CC BY-SA 4.0": "cc-by-sa",
+        "CC-BY-4.0": "cc-by",
+        "CC BY-NC 4.0": "cc-by-nc",
+    }
+    assert dict(zip(texts, labels_of(spark, list(texts)))) == {t: [label] for t, label in texts.items()}
 
 
 def test_short_notices_are_found_in_any_wording(spark):
