@@ -46,6 +46,19 @@ def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return more, again
 
 
+def equal_lines(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, document: np.ndarray, likely: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`repeats` for whole lines, of which only the ``likely`` ones are compared, by their bytes."""
+    more, again = np.zeros(len(starts), bool), np.zeros(len(starts), bool)
+    seen: dict[tuple[int, bytes], int] = {}
+    for line in likely.tolist():
+        first = seen.setdefault((document[line], data[starts[line] : ends[line]].tobytes()), line)
+        if first != line:
+            more[first] = more[line] = again[line] = True
+    return more, again
+
+
 def covered(names: np.ndarray, document: np.ndarray, n: int) -> np.ndarray:
     """Words that stand in an ``n``-word window found more than once in their document."""
     m = len(names)
@@ -83,7 +96,8 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     chars = characters[line_ends] - characters[line_starts]
     with_word = chars > 0
     line_starts, line_ends, line_document, chars = (x[with_word] for x in (line_starts, line_ends, line_document, chars))
-    more, again = repeats(mix(hashes.of(line_starts, line_ends) ^ mix(line_document.astype(np.uint64))))
+    likely, _ = repeats(mix(hashes.of(line_starts, line_ends) ^ mix(line_document.astype(np.uint64))))
+    more, again = equal_lines(data, line_starts, line_ends, line_document, np.flatnonzero(likely))
     out["n_dup_lines"] = per_document(again, line_document, documents)
     out["covered_lines"] = per_document(chars * more, line_document, documents) / whole
 

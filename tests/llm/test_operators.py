@@ -144,6 +144,16 @@ def test_repetition_counts(docs, no_docs):
     assert repetition.repetition_rules(no_docs).count() == 0
 
 
+def test_different_lines_of_one_hash_are_no_repeats():
+    """Lines in which each half is the other's opposite get equal polynomial hashes modulo a power of two."""
+    line, other = b"a", b"b"
+    for _ in range(11):
+        line, other = line + other, other + line
+    text = b"\n".join([line, other, line, b"x"])
+    found = repetition.measure(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    assert found["n_dup_lines"].tolist() == [1]
+
+
 def test_notices_with_and_without_errors(docs, no_docs):
     found = {r.doc_id: r.notices for r in notices.scan_notices(docs).collect()}
     places = sorted((m.label, m.first_word, m.edits) for m in found[15])
