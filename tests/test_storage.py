@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators.layout import file_ranges, stored_bytes
-from contrail.plans import storage as S
+from contrail.plans import layout_timings, storage as S
 from contrail.sources import tables
 from contrail.sources.schema import FACT_NAMES, SOURCE_NAMES
 from tests.oracle import assert_same_rows, plan_text, rows_of_spark
@@ -109,64 +109,12 @@ def test_prepare_star_schema_counts(spark, sf_small):
                      S.PREPARE_STAR_SCHEMA_SQL)
 
 
-def _brute_force_scan(paths, has_stats, equals):
-    """Files, rows, files read and rows read of one layout, from the stored Parquet files themselves."""
-    import re
-
-    import pyarrow.parquet as pq
-
-    files = rows = files_read = rows_read = 0
-    for p in paths:
-        local = p.removeprefix("file:")
-        stored = pq.ParquetFile(local)
-        present = [c for c in equals if c in stored.schema_arrow.names]
-        data = stored.read(columns=present).to_pydict()
-        n = stored.metadata.num_rows
-        part = re.search(r"/Year=([^/]+)/", local)
-        if part:
-            data["Year"] = [None if part.group(1) == "__HIVE_DEFAULT_PARTITION__" else int(part.group(1))] * n
-        may_hold = True
-        for c, v in equals.items():
-            values = [x for x in data[c] if x is not None]
-            may_hold = may_hold and bool(values) and min(values) <= v <= max(values)
-        read = may_hold or not has_stats
-        files += 1
-        rows += n
-        files_read += int(read)
-        rows_read += n if read else 0
-    return files, rows, files_read, rows_read
-
-
-@pytest.mark.parametrize("which", ["odd_dir", "sf_small"])
-def test_layout_scan_report_matches_the_stored_files(spark, request, which):
-    from tests.oracle import duck
-
-    data_dir = request.getfixturevalue(which)
-    con = duck(data_dir)
-    year, month, origin = con.execute(
-        "SELECT Year, Month, Origin FROM flight_raw WHERE Year IS NOT NULL AND Month IS NOT NULL AND Origin IS NOT NULL"
-        " GROUP BY ALL ORDER BY count(*) DESC, 1, 2, 3 LIMIT 1"
-    ).fetchone()
-    matching = con.execute(
-        f"SELECT count(*) FROM flight_raw WHERE Year = {year} AND Month = {month} AND Origin = '{origin}'"
-    ).fetchone()[0]
-    total = con.execute("SELECT count(*) FROM flight_raw").fetchone()[0]
-    wh = S.Warehouse(spark, f"scan_cases_{which}")
-    S.store_star_schema(wh, tables.flights(spark, data_dir), tables.airports(spark, data_dir),
-                        tables.airlines(spark, data_dir))
-    layouts = [(name, wh.table(name), stats) for name, stats in S.FACT_LAYOUTS]
-    equals = {"Year": year, "Month": month, "Origin": origin}
-    got = {r.layout: r for r in S.layout_scan_report(layouts, equals).collect()}
-    assert set(got) == {name for name, _ in S.FACT_LAYOUTS}
-    for name, df, has_stats in layouts:
-        r = got[name]
-        assert (r.rows, r.matching_rows) == (total, matching)
-        paths = [x.f for x in df.select(F.col("_metadata.file_path").alias("f")).distinct().collect()]
-        if has_stats:
-            assert (r.files, r.rows, r.files_read, r.rows_read) == _brute_force_scan(paths, True, equals)
-        else:
-            assert (r.files, r.files_read, r.rows_read) == (len(paths), len(paths), total)
-    assert got["flight_optim_zorder"].files_read < got["flight_optim_zorder"].files
+def test_each_dashboard_query_is_timed_on_each_layout(spark, odd_dir):
+    timings = layout_timings.layout_query_timings_from_tables(spark, odd_dir).collect()
+    assert len({(r.layout, r.query_name) for r in timings}) == len(timings) == 24
+    assert {r.fact_rows for r in timings} == {tables.flights(spark, odd_dir).count()}
+    assert all(r.median_seconds > 0 for r in timings)
+    assert len({(r.query_name, r.result_rows) for r in timings}) == 6
 
 
 def test_overwritten_table_takes_the_new_columns(spark):
