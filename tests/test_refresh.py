@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from contrail.operators.committed import CommittedTable
 from contrail.plans import refresh as M
-from contrail.sources import tables
 from contrail.sources.schema import SOURCE_NAMES, source_schema
 from tests.oracle import assert_same_rows, rows_of_spark
 

@@ -3,7 +3,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from contrail.operators.deliveries import snapshot
 from contrail.plans import sharing as H
