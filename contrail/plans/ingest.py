@@ -154,7 +154,11 @@ class IncrementalShardLoader:
     def facts(self) -> DataFrame:
         if not path_exists(self.spark, self.facts_path):
             return self.spark.createDataFrame([], parsed_schema())
-        return self.spark.read.schema(parsed_schema()).parquet(self.facts_path).select(*PARSED_NAMES)
+        rows = self.spark.read.schema(parsed_schema()).parquet(self.facts_path).select(*PARSED_NAMES)
+        # A delivery without valid lines leaves the file's folder as it was; the log tells that its rows are outdated.
+        latest = self.committed().groupBy(F.col("source_file").alias("file")).agg(F.max("arrived_at").alias("latest"))
+        current = (F.col("source_file") == F.col("file")) & (F.col("arrived_at") >= F.col("latest"))
+        return rows.join(bounded_broadcast(latest), current, "left_semi")
 
 
 # ---------------------------------------------------------------- stored-table forms

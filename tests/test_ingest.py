@@ -3,6 +3,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.plans import ingest as I
 from contrail.sources import tables
@@ -81,6 +82,10 @@ def test_incremental_load_replaces_redelivered_files_and_survives_restart(spark,
     assert sorted((r.source_file, r.DayofMonth) for r in again.facts().collect()) == [("f1", 9), ("f2", 3), ("f2", 3)]
     assert again.run(lines) == 0
     assert spark.read.parquet(f"{scratch}/q").count() == 1
+    # a delivery without any valid line leaves no rows of the file
+    junk = lines.where("line = 'junk'").withColumn("arrived_at", F.col("arrived_at") + F.expr("INTERVAL 1 DAY"))
+    assert again.run(junk) == 1
+    assert sorted((r.source_file, r.DayofMonth) for r in again.facts().collect()) == [("f2", 3), ("f2", 3)]
 
 
 def test_incremental_load_equals_latest_delivery_parse(spark, sf_small):
