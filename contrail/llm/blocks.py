@@ -17,8 +17,10 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 19
 
-_MULTIPLIER = 0x9E3779B97F4A7C15
-_BYTE_CODES = np.random.default_rng(20).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Hashes are pairs of polynomials modulo the two largest primes below 2**32. Modulo 2**64 instead,
+# texts that follow a doubling pattern (abba baab ...) would collide for every multiplier.
+_PRIMES = (4294967291, 4294967279)
+_MULTIPLIERS = (2654435769, 3266489917)
 
 WHITESPACE = np.zeros(256, bool)
 WHITESPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -70,11 +72,12 @@ def spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np
 
 
 @cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash multiplier and of its inverse modulo 2**64."""
-    up = np.cumprod(np.full(size, _MULTIPLIER, np.uint64)) * np.uint64(pow(_MULTIPLIER, -1, 2**64))
-    down = np.cumprod(np.full(size, pow(_MULTIPLIER, -1, 2**64), np.uint64)) * np.uint64(_MULTIPLIER)
-    return up, down
+def _powers(size: int, multiplier: int, prime: int) -> np.ndarray:
+    """The first ``size`` powers of ``multiplier`` modulo ``prime``, each half from the one before it."""
+    powers = np.ones(1, np.uint64)
+    while len(powers) < size:
+        powers = np.concatenate([powers, powers * np.uint64(pow(multiplier, len(powers), prime)) % np.uint64(prime)])
+    return powers[:size].astype(np.uint32)
 
 
 class SpanHashes:
@@ -85,14 +88,25 @@ class SpanHashes:
     """
 
     def __init__(self, sequence: np.ndarray):
-        codes = _BYTE_CODES[sequence] if sequence.dtype == np.uint8 else sequence
         # One table serves all blocks; only a very long text gets its own, which is not kept.
-        up, self._down = _powers(1 << 20) if len(codes) < 1 << 20 else _powers.__wrapped__(len(codes) + 1)
-        self._sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(codes * up[: len(codes)], out=self._sums[1:])
+        size = len(sequence) + 1
+        powers, size = (_powers, 1 << 20) if size <= 1 << 20 else (_powers.__wrapped__, size)
+        self._parts = []
+        for prime, multiplier in zip(_PRIMES, _MULTIPLIERS, strict=True):
+            if sequence.dtype == np.uint8:
+                codes = sequence.astype(np.uint64) + np.uint64(1)
+            else:
+                codes = sequence % np.uint64(prime)
+            codes *= powers(size, multiplier, prime)[: len(codes)]
+            if sequence.dtype != np.uint8 or len(codes) >= 1 << 23:  # else the sums stay below 2**64 as they are
+                codes %= np.uint64(prime)
+            sums = np.zeros(len(codes) + 1, np.uint64)
+            np.cumsum(codes, out=sums[1:])
+            self._parts.append((np.uint64(prime), sums, powers(size, pow(multiplier, -1, prime), prime)))
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts] + (ends - starts).astype(np.uint64))
+        high, low = ((sums[ends] - sums[starts]) % prime * down[starts] % prime for prime, sums, down in self._parts)
+        return mix(high << np.uint64(32) | low)
 
 
 def per_document(values: np.ndarray, document: np.ndarray, documents: int) -> np.ndarray:
