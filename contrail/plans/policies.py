@@ -86,12 +86,10 @@ def create_secured_view(
 ) -> None:
     """Store the filter as a view over catalog tables, evaluated for each reader.
 
-    Whether the airports are broadcast is decided from their size when the view is stored.
+    The text holds no join hint, as the tables may grow while the view stays; each read is planned by their sizes then.
     """
-    codes = spark.table(airports_table).select("iata", "state", "airport")
-    body = _filter_sql(allow_unlisted, codes).format(facts=facts_table, airports=airports_table, rules=rules_table) % {
-        "p": "current_user()"
-    }
+    text = (_FILTERED if allow_unlisted else _FILTERED_DENY).replace("{hint}", "")
+    body = text.format(facts=facts_table, airports=airports_table, rules=rules_table) % {"p": "current_user()"}
     cols = ", ".join(FACT_NAMES + ["state", "airport"])
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {cols} FROM ({body})")
 
