@@ -1,29 +1,30 @@
 """Streaming jobs over fact deliveries (flight_raw rows landing delivery by delivery).
 
-* ``monthly_counts_stream``: a running aggregate per (Year, Month, carrier)
-  kept in Spark's checkpointed state store; each micro-batch emits the groups
-  it updated (update mode).
+* ``monthly_counts_stream``: a running aggregate per (Year, Month, carrier);
+  each delivery emits the groups it updated.
 * ``late_row_drop_stream``: counts per month and carrier on the flight date,
   dropping rows older than a watermark derived from earlier deliveries.
 * ``delivery_dedup_stream``: drops rows that repeat a stored one of the same
   shard file, keeping each row's first arrival.
-* ``cancel_alerts_stream``: counts per (carrier, flight day) and delivery;
+* ``cancel_alerts_stream``: running totals per (carrier, flight day);
   one alert the first time both thresholds are passed.
 
-All but the first read notices of whole deliveries and order rows by ``ingested_at`` inside a
-step, so results do not depend on how many files a delivery has or how deliveries were grouped.
+All read notices of whole deliveries and order rows by ``ingested_at`` inside a step, so results
+do not depend on how many files a delivery has or how deliveries were grouped. Deliveries that wait
+together are read together, however many they are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from contrail.functions.dates import flight_date
 from contrail.operators.joins import bounded_broadcast
 from contrail.session import path_exists
 from contrail.sources.schema import FACT_NAMES, fact_schema
-from contrail.streaming.runner import batch_folder, delivery_stream, run_deliveries, run_until_drained
+from contrail.streaming.runner import batch_folder, previous_step, run_deliveries
 
 DEDUP_COLUMNS = [c for c in FACT_NAMES if c != "ingested_at"]
 
@@ -31,25 +32,40 @@ DEDUP_COLUMNS = [c for c in FACT_NAMES if c != "ingested_at"]
 # ---------------------------------------------------------------- running monthly counts
 
 
-def monthly_counts_stream(spark: SparkSession, landing: str, updates_path: str, checkpoint: str,
-                          files_per_batch: int = 4) -> None:
-    """Keep (Year, Month, carrier) cancellation counts current; write each batch's updated groups."""
-    stream = delivery_stream(spark, landing, fact_schema(), files_per_batch)
-    counts = stream.groupBy("Year", "Month", "UniqueCarrier").agg(
-        F.sum("Cancelled").alias("nb_cancelled"), F.count(F.lit(1)).alias("nb_fligts")
-    )
+def _running_totals(
+    spark: SparkSession, counts: DataFrame, group: list[str], measures: list[str], state_path: str, step: int
+) -> DataFrame:
+    """``counts`` per group and delivery as totals over all deliveries up to that one.
+
+    The totals after the step are its state: the next step goes on from them and reads no earlier counts.
+    """
+    state = StructType([f for f in counts.schema if f.name != "ingested_at"])
+    before = previous_step(spark, state_path, step, state).withColumn("ingested_at", F.lit(None).cast("timestamp"))
+    both = before.unionByName(counts)
+    both.groupBy(*group).agg(*[F.sum(m).alias(m) for m in measures]).write.mode("overwrite").parquet(batch_folder(state_path, step))
+    so_far = Window.partitionBy(*group).orderBy(F.col("ingested_at").asc_nulls_first())
+    return both.select(*group, "ingested_at", *[F.sum(m).over(so_far).alias(m) for m in measures]).where("ingested_at IS NOT NULL")
+
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(batch_folder(updates_path, batch_id))
+def monthly_counts_stream(spark: SparkSession, notices: str, updates_path: str, state_path: str, checkpoint: str) -> None:
+    """Keep (Year, Month, carrier) cancellation counts current; write the groups that each delivery updated."""
+    group = ["Year", "Month", "UniqueCarrier"]
+
+    def handle(df: DataFrame, step: int) -> None:
+        counts = df.groupBy(*group, "ingested_at").agg(
+            F.sum("Cancelled").alias("nb_cancelled"), F.count(F.lit(1)).alias("nb_fligts")
+        )
+        updated = _running_totals(spark, counts, group, ["nb_cancelled", "nb_fligts"], state_path, step)
+        updated.write.mode("overwrite").parquet(batch_folder(updates_path, step))
 
-    run_until_drained(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    run_deliveries(spark, notices, fact_schema(), handle, checkpoint)
 
 
 def current_monthly_counts(spark: SparkSession, updates_path: str) -> DataFrame:
     """Latest emitted value of every group."""
     updates = spark.read.parquet(updates_path)
     latest = updates.groupBy("Year", "Month", "UniqueCarrier").agg(
-        F.max_by(F.struct("nb_cancelled", "nb_fligts"), "batch").alias("v")
+        F.max_by(F.struct("nb_cancelled", "nb_fligts"), F.struct("batch_id", "ingested_at")).alias("v")
     )
     return latest.select(
         F.col("Year").alias("year"),
