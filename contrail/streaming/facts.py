@@ -181,51 +181,44 @@ def first_arrivals(spark: SparkSession, out_path: str, before: int | None = None
 # ---------------------------------------------------------------- alerts
 
 ALERT_SCHEMA = "UniqueCarrier string, flight_date date, nb_cancelled bigint, nb_fligts bigint, alert_time timestamp"
-COUNT_SCHEMA = "UniqueCarrier string, flight_date date, ingested_at timestamp, fligts bigint, cancelled bigint, batch_id bigint"
 
 
 def cancel_alerts_stream(
     spark: SparkSession,
     notices: str,
     alerts_path: str,
-    counts_path: str,
+    state_path: str,
     checkpoint: str,
     min_cancelled: int = 2,
     min_percent: float = 25.0,
-    deliveries_per_step: int = 8,
 ) -> None:
     """Alert once per (carrier, flight day) when cancellations first pass both thresholds.
 
-    Each delivery leaves one row of counts per carrier and day. Running totals over these rows, in delivery
-    order, tell which delivery crossed; the alert carries its totals and its time.
+    Running totals after each delivery tell which one crossed; the alert carries its totals and its time.
     """
     group = ["UniqueCarrier", "flight_date"]
-    so_far = Window.partitionBy(*group).orderBy("ingested_at")
 
     def handle(df: DataFrame, step: int) -> None:
         dated = df.withColumn("flight_date", flight_date("Year", "Month", "DayofMonth")).where("flight_date is not null")
         counts = dated.groupBy(*group, "ingested_at").agg(
-            F.count(F.lit(1)).alias("fligts"), F.count_if(F.col("Cancelled") == 1).alias("cancelled")
-        )
-        counts.write.mode("overwrite").parquet(batch_folder(counts_path, step))
-        stored = spark.read.schema(COUNT_SCHEMA).parquet(counts_path).where(F.col("batch_id") <= step)
-        totals = stored.select(
-            *group,
-            F.sum("cancelled").over(so_far).alias("nb_cancelled"),
-            F.sum("fligts").over(so_far).alias("nb_fligts"),
-            F.col("ingested_at").alias("alert_time"),
-            "batch_id",
+            F.count_if(F.col("Cancelled") == 1).alias("nb_cancelled"), F.count(F.lit(1)).alias("nb_fligts")
         )
+        totals = _running_totals(spark, counts, group, ["nb_cancelled", "nb_fligts"], state_path, step)
         passed = totals.where(
             (F.col("nb_cancelled") >= min_cancelled) & (F.col("nb_cancelled") / F.col("nb_fligts") * 100 >= min_percent)
         )
         first = passed.groupBy(*group).agg(
-            F.min_by(F.struct("nb_cancelled", "nb_fligts", "alert_time", "batch_id"), "alert_time").alias("first")
+            F.min_by(F.struct("nb_cancelled", "nb_fligts", F.col("ingested_at").alias("alert_time")), "ingested_at").alias("first")
         )
-        alerts = first.select(*group, "first.*").where(F.col("batch_id") == step).drop("batch_id")
+        alerts = first.select(*group, "first.*")
+        if path_exists(spark, alerts_path):
+            raised = spark.read.schema(ALERT_SCHEMA + ", batch_id bigint").parquet(alerts_path).where(F.col("batch_id") < step)
+            earlier = raised.select(F.col("UniqueCarrier").alias("carrier"), F.col("flight_date").alias("day"))
+            same = F.col("UniqueCarrier").eqNullSafe(F.col("carrier")) & (F.col("flight_date") == F.col("day"))
+            alerts = alerts.join(earlier, same, "left_anti")
         alerts.write.mode("overwrite").parquet(batch_folder(alerts_path, step))
 
-    run_deliveries(spark, notices, fact_schema(), handle, checkpoint, deliveries_per_step)
+    run_deliveries(spark, notices, fact_schema(), handle, checkpoint)
 
 
 def raised_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:

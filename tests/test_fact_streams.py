@@ -52,3 +52,10 @@ def test_every_waiting_delivery_emits_its_monthly_counts(spark, scratch, notices
     emitted = spark.read.parquet(f"{scratch}/updates").where("Month = 1").orderBy("ingested_at").collect()
     assert [(r.ingested_at, r.nb_cancelled, r.nb_fligts) for r in emitted] == [(loaded(d), d // 2, d) for d in DAYS]
     assert steps(f"{scratch}/updates") == 1
+
+
+def test_an_alert_names_the_waiting_delivery_that_crossed(spark, scratch, notices):
+    facts.cancel_alerts_stream(spark, notices, f"{scratch}/alerts", f"{scratch}/state", f"{scratch}/checkpoint")
+    alerts = [(r.flight_date, r.nb_cancelled, r.nb_fligts, r.alert_time) for r in facts.raised_alerts(spark, f"{scratch}/alerts").collect()]
+    assert alerts == [(dt.date(2001, 1, 1), 2, 4, loaded(4))]
+    assert steps(f"{scratch}/alerts") == 1
