@@ -33,11 +33,11 @@ from contrail.session import path_exists
 NOTICE_SCHEMA = "delivery bigint, folder string"
 
 
-def delivery_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def delivery_stream(spark: SparkSession, landing: str, schema: StructType, batch_bytes: int = 1024**3) -> DataFrame:
     """Stream of rows from Parquet files landing under ``landing`` (any sub-folder), oldest first."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("recursiveFileLookup", "true")
         .parquet(landing)
     )
@@ -92,16 +92,3 @@ def previous_step(spark: SparkSession, root: str, step: int, schema: StructType
         if last is not None:
             return spark.read.schema(schema).parquet(batch_folder(root, last))
     return spark.createDataFrame([], schema)
-
-
-def each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap a micro-batch handler so the batch is computed once however many outputs it feeds."""
-
-    def handler(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        try:
-            fn(df, batch_id)
-        finally:
-            df.unpersist()
-
-    return handler

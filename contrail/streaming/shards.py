@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.sources.schema import PARSED_NAMES, csv_line_schema
 from contrail.sources.shards import malformed_lines, parse_lines
-from contrail.streaming.runner import batch_folder, delivery_stream, each_batch, run_until_drained
+from contrail.streaming.runner import batch_folder, delivery_stream, run_until_drained
 
 
 def ingest_shard_stream(
@@ -24,7 +24,7 @@ def ingest_shard_stream(
     facts_path: str,
     quarantine_path: str,
     checkpoint: str,
-    files_per_batch: int = 4,
+    batch_bytes: int = 1024**3,
 ) -> None:
     """Ingest every delivery landed so far; resumable from ``checkpoint``."""
 
@@ -32,8 +32,8 @@ def ingest_shard_stream(
         malformed_lines(df).write.mode("overwrite").parquet(batch_folder(quarantine_path, batch_id))
         parse_lines(df).write.mode("overwrite").parquet(batch_folder(facts_path, batch_id))
 
-    stream = delivery_stream(spark, landing, csv_line_schema(), files_per_batch)
-    run_until_drained(stream.writeStream.foreachBatch(each_batch(write)), checkpoint)
+    stream = delivery_stream(spark, landing, csv_line_schema(), batch_bytes)
+    run_until_drained(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def ingested_facts(spark: SparkSession, facts_path: str) -> DataFrame:

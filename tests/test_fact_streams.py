@@ -59,3 +59,12 @@ def test_an_alert_names_the_waiting_delivery_that_crossed(spark, scratch, notice
     alerts = [(r.flight_date, r.nb_cancelled, r.nb_fligts, r.alert_time) for r in facts.raised_alerts(spark, f"{scratch}/alerts").collect()]
     assert alerts == [(dt.date(2001, 1, 1), 2, 4, loaded(4))]
     assert steps(f"{scratch}/alerts") == 1
+
+
+def test_small_shard_files_are_ingested_together(spark, scratch):
+    for number in DAYS:
+        line = {"source_file": f"file-{number}", "line_no": 1, "line": ",".join(["1"] * 31), "arrived_at": loaded(number)}
+        rows_of(spark, csv_line_schema(), [line]).write.parquet(f"{scratch}/landing/{number}")
+    shards.ingest_shard_stream(spark, f"{scratch}/landing", f"{scratch}/facts", f"{scratch}/bad", f"{scratch}/checkpoint")
+    assert sorted(r.arrived_at for r in shards.ingested_facts(spark, f"{scratch}/facts").collect()) == [loaded(d) for d in DAYS]
+    assert steps(f"{scratch}/facts") == 1
