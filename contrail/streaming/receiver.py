@@ -28,9 +28,7 @@ def change_schema() -> StructType:
     )
 
 
-def receiver_sync_stream(
-    spark: SparkSession, notices: str, copy_folder: str, checkpoint: str, versions_per_step: int = 8
-) -> SharedCopy:
+def receiver_sync_stream(spark: SparkSession, notices: str, copy_folder: str, checkpoint: str) -> SharedCopy:
     """Apply every announced change version once, in order, to the shared copy."""
     copy = SharedCopy(spark, copy_folder, SHARED_COLUMNS)
     copy.bootstrap(spark.createDataFrame([], source_schema().add("source_file", StringType())), version=0)
@@ -38,5 +36,5 @@ def receiver_sync_stream(
     def apply(changes: DataFrame, step: int) -> None:
         copy.apply(changes)
 
-    run_deliveries(spark, notices, change_schema(), apply, checkpoint, versions_per_step)
+    run_deliveries(spark, notices, change_schema(), apply, checkpoint)
     return copy

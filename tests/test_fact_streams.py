@@ -68,3 +68,11 @@ def test_small_shard_files_are_ingested_together(spark, scratch):
     shards.ingest_shard_stream(spark, f"{scratch}/landing", f"{scratch}/facts", f"{scratch}/bad", f"{scratch}/checkpoint")
     assert sorted(r.arrived_at for r in shards.ingested_facts(spark, f"{scratch}/facts").collect()) == [loaded(d) for d in DAYS]
     assert steps(f"{scratch}/facts") == 1
+
+
+def test_waiting_change_versions_are_one_commit(spark, scratch):
+    made = {n: [{"source_file": f"file-{n}", "Year": n, "_change_type": "insert", "_commit_version": n}] for n in DAYS}
+    notices = announce(spark, scratch, receiver.change_schema(), made)
+    copy = receiver.receiver_sync_stream(spark, notices, f"{scratch}/copy", f"{scratch}/checkpoint")
+    assert sorted(r.Year for r in copy.current().collect()) == list(DAYS)
+    assert [c.label for c in copy.table.commits()] == ["0", "12"]
