@@ -76,3 +76,12 @@ def test_waiting_change_versions_are_one_commit(spark, scratch):
     copy = receiver.receiver_sync_stream(spark, notices, f"{scratch}/copy", f"{scratch}/checkpoint")
     assert sorted(r.Year for r in copy.current().collect()) == list(DAYS)
     assert [c.label for c in copy.table.commits()] == ["0", "12"]
+
+
+def test_the_summary_after_each_waiting_delivery_can_be_read(spark, scratch, notices):
+    store = summary.summary_upsert_stream(spark, notices, scratch, f"{scratch}/checkpoint")
+    january = [store.at(loaded(day)).where("Month = 1").collect()[0] for day in (3, 8, 12)]
+    # From the seventh delivery on, each replaces an earlier one of the same file.
+    assert [(r.nb_cancelled, r.nb_fligts) for r in january] == [(1, 3), (3, 6), (3, 6)]
+    assert sorted(store.at(loaded(12)).collect()) == sorted(store.current().collect())
+    assert steps(store.versions) == 1
