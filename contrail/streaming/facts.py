@@ -150,13 +150,11 @@ def kept_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 # ---------------------------------------------------------------- repeated rows
 
 
-def delivery_dedup_stream(
-    spark: SparkSession, notices: str, out_path: str, checkpoint: str, deliveries_per_step: int = 8
-) -> None:
+def delivery_dedup_stream(spark: SparkSession, notices: str, out_path: str, checkpoint: str) -> None:
     """Drop rows repeating an earlier one (all columns but ingested_at); keep first arrivals.
 
-    A repeat names the same shard file, so a step reads only the stored rows of the files that it delivers.
-    They lie in one folder per file, and no other state is kept.
+    A repeat names the same shard file, so a step compares its rows with the stored rows of the files that it
+    delivers, and no other state is kept.
     """
 
     def handle(df: DataFrame, step: int) -> None:
@@ -167,9 +165,9 @@ def delivery_dedup_stream(
             rows = rows.unionByName(stored.withColumn("fresh", F.lit(False)))
         first = rows.groupBy(*DEDUP_COLUMNS).agg(F.min("ingested_at").alias("ingested_at"), F.bool_and("fresh").alias("fresh"))
         new = first.where("fresh").select(*FACT_NAMES)
-        new.write.mode("overwrite").partitionBy("source_file").parquet(batch_folder(out_path, step))
+        new.write.mode("overwrite").parquet(batch_folder(out_path, step))
 
-    run_deliveries(spark, notices, fact_schema(), handle, checkpoint, deliveries_per_step)
+    run_deliveries(spark, notices, fact_schema(), handle, checkpoint)
 
 
 def first_arrivals(spark: SparkSession, out_path: str, before: int | None = None) -> DataFrame:

@@ -85,3 +85,12 @@ def test_the_summary_after_each_waiting_delivery_can_be_read(spark, scratch, not
     assert [(r.nb_cancelled, r.nb_fligts) for r in january] == [(1, 3), (3, 6), (3, 6)]
     assert sorted(store.at(loaded(12)).collect()) == sorted(store.current().collect())
     assert steps(store.versions) == 1
+
+
+def test_waiting_deliveries_are_compared_for_repeats_at_once(spark, scratch, notices):
+    facts.delivery_dedup_stream(spark, notices, f"{scratch}/out", f"{scratch}/checkpoint")
+    stored = facts.first_arrivals(spark, f"{scratch}/out").where("Month = 1").collect()
+    # The second delivery of a file repeats its flight of 1 January.
+    assert sorted(r.ingested_at for r in stored) == [loaded(d) for d in range(1, 7)]
+    assert steps(f"{scratch}/out") == 1
+    assert not list(Path(scratch).glob("out/*/source_file=*"))
