@@ -88,7 +88,6 @@ def late_row_drop_stream(
     state_path: str,
     checkpoint: str,
     lateness_days: int = 45,
-    deliveries_per_step: int = 8,
 ) -> None:
     """Count rows per (Year, Month, carrier) on their flight date, dropping late rows.
 
@@ -100,42 +99,33 @@ def late_row_drop_stream(
     grows with the number of groups between steps.
     """
 
-    def previous_max(batch_id: int):
-        if not path_exists(spark, state_path):
-            return None
-        prior = spark.read.parquet(state_path).where(F.col("batch") < batch_id)
-        row = prior.orderBy(F.desc("batch")).limit(1).collect()
-        return row[0].max_date if row else None
+    state = "max_date date"
 
-    def handle(df: DataFrame, batch_id: int) -> None:
+    def handle(df: DataFrame, step: int) -> None:
         dated = df.withColumn("event_date", flight_date("Year", "Month", "DayofMonth")).where(
             F.col("event_date").isNotNull()
         )
-        prev = previous_max(batch_id)
-        per_delivery = dated.groupBy("ingested_at").agg(F.max("event_date").alias("dmax"))
+        found = previous_step(spark, state_path, step, state).collect()
+        prev = F.lit(found[0].max_date if found else None).cast("date")
+        # One date per delivery, however many rows it has.
+        per_delivery = dated.groupBy("ingested_at").agg(F.max("event_date").alias("dmax")).persist()
         earlier = Window.orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
-        prev_col = F.lit(prev).cast("date")
         marks = per_delivery.select(
             "ingested_at",
-            F.date_sub(F.greatest(F.max("dmax").over(earlier), prev_col), lateness_days).alias("watermark"),
+            F.date_sub(F.greatest(F.max("dmax").over(earlier), prev), lateness_days).alias("watermark"),
         )
         judged = dated.join(bounded_broadcast(marks), on="ingested_at").withColumn(
             "late", F.coalesce(F.col("event_date") < F.col("watermark"), F.lit(False))
         )
-        judged.persist()
-        judged.where("late").select(*FACT_NAMES, "watermark").write.mode("overwrite").parquet(
-            batch_folder(late_path, batch_id)
-        )
+        judged.where("late").select(*FACT_NAMES, "watermark").write.mode("overwrite").parquet(batch_folder(late_path, step))
         judged.where(~F.col("late")).groupBy("Year", "Month", "UniqueCarrier").agg(
             F.count(F.lit(1)).alias("nb_fligts"), F.sum("Cancelled").alias("nb_cancelled")
-        ).write.mode("overwrite").parquet(batch_folder(counts_path, batch_id))
-        batch_max = dated.agg(F.max("event_date").alias("m"))
-        batch_max.select(
-            F.lit(batch_id).cast("bigint").alias("batch"), F.greatest(F.col("m"), prev_col).alias("max_date")
-        ).write.mode("overwrite").parquet(batch_folder(state_path, batch_id))
-        judged.unpersist()
-
-    run_deliveries(spark, notices, fact_schema(), handle, checkpoint, deliveries_per_step)
+        ).write.mode("overwrite").parquet(batch_folder(counts_path, step))
+        latest = per_delivery.agg(F.greatest(F.max("dmax"), prev).alias("max_date"))
+        latest.write.mode("overwrite").parquet(batch_folder(state_path, step))
+        per_delivery.unpersist()
+
+    run_deliveries(spark, notices, fact_schema(), handle, checkpoint)
 
 
 def kept_counts(spark: SparkSession, counts_path: str) -> DataFrame:

@@ -94,3 +94,13 @@ def test_waiting_deliveries_are_compared_for_repeats_at_once(spark, scratch, not
     assert sorted(r.ingested_at for r in stored) == [loaded(d) for d in range(1, 7)]
     assert steps(f"{scratch}/out") == 1
     assert not list(Path(scratch).glob("out/*/source_file=*"))
+
+
+def test_each_waiting_delivery_has_its_own_watermark(spark, scratch, notices):
+    facts.late_row_drop_stream(
+        spark, notices, f"{scratch}/counts", f"{scratch}/late", f"{scratch}/state", f"{scratch}/checkpoint", lateness_days=34
+    )
+    # The flight of 1 January is late once an earlier delivery had one of 5 February.
+    late = spark.read.parquet(f"{scratch}/late").collect()
+    assert sorted(r.ingested_at for r in late) == [loaded(d) for d in range(6, 13)]
+    assert steps(f"{scratch}/counts") == 1
