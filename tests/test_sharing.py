@@ -3,7 +3,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from contrail.operators import multiset
 from contrail.operators.deliveries import snapshot
 from contrail.plans import sharing as H
 from contrail.sources import tables
@@ -91,3 +93,20 @@ def test_withdrawn_change_rows_leave_the_export(spark, scratch):
     for feed, left in ((True, 3), (False, 0)):
         H.publish_to_recipients(spark, log(feed), {"x": (rows, rows)}, scratch)
         assert spark.read.parquet(f"{scratch}/r/x/changes").count() == left
+
+
+def test_only_files_delivered_again_are_compared(spark, odd_dir, monkeypatch):
+    """Made-up file name: a delivery of a new file at the last load time gives inserts without being compared."""
+    facts = tables.flights(spark, odd_dir)
+    t1, t2 = H.delivery_time_at(facts, 0.5), H.delivery_time_at(facts, 1.0)
+    added = facts.withColumns({"source_file": F.lit("new-file"), "ingested_at": F.lit(t2).cast("timestamp")})
+    compared = []
+
+    def change_rows(before, after, *args):
+        compared.append(after.where("source_file = 'new-file'").count())
+        return multiset.change_rows(before, after, *args)
+
+    monkeypatch.setattr(H, "change_rows", change_rows)
+    changes = H.fact_change_feed(facts.unionByName(added), t1, t2)
+    assert changes.where("source_file = 'new-file' AND _change_type = 'insert'").count() == facts.count()
+    assert compared == [0]
