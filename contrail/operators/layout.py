@@ -4,9 +4,8 @@ Every layout job rewrites rows without changing their multiset. Rewrites go
 to a new location; the caller switches the table to it only after the
 written row count has been checked (see ``contrail.plans.storage``).
 
-The number of output files is set by repartitioning before the write:
-``repartition(n)`` for compaction (round-robin, equal sizes), and
-``repartitionByRange`` for clustered layouts, where each task receives one
+The number of output files is set before the write: compaction merges neighbouring
+partitions of the scan, which moves no row between tasks, and clustered layouts use ``repartitionByRange``, where each task receives one
 contiguous key range, so each output file covers a narrow slice of the keys
 and Parquet min/max statistics let filters skip it.
 """
@@ -23,6 +22,8 @@ from pyspark.sql.types import NumericType, StringType
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 MAX_ROWS_PER_FILE = 60_000
+# A task sorts this many rows of the facts in memory (about half a GB); more would go through its disk.
+ROWS_PER_SORT = 1_000_000
 
 
 def stored_bytes(df: DataFrame) -> int:
@@ -36,9 +37,14 @@ def file_count_for(total_bytes: int, target_bytes: int = DEFAULT_TARGET_BYTES) -
     return max(1, math.ceil(total_bytes / target_bytes))
 
 
+def sort_count_for(rows: int) -> int:
+    """The number of tasks that sort ``rows`` rows in memory."""
+    return max(1, math.ceil(rows / ROWS_PER_SORT))
+
+
 def compacted(df: DataFrame, file_count: int) -> DataFrame:
-    """Rows spread round-robin over exactly ``file_count`` write tasks (one file each)."""
-    return df.repartition(file_count)
+    """Rows in exactly ``file_count`` write tasks (one file each); they are shuffled only if the scan has fewer partitions."""
+    return df.coalesce(file_count) if df.rdd.getNumPartitions() >= file_count else df.repartition(file_count)
 
 
 def year_partitioned(df: DataFrame, task_count: int, column: str = "Year") -> DataFrame:

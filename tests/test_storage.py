@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.operators.layout import file_ranges, stored_bytes
+from contrail.operators.layout import compacted, file_ranges, stored_bytes
 from contrail.plans import layout_timings, storage as S
 from contrail.sources import tables
 from contrail.sources.schema import FACT_NAMES, SOURCE_NAMES
@@ -130,3 +130,9 @@ def test_zorder_of_empty_and_all_null_columns_keeps_rows(spark, rows):
     df = spark.createDataFrame(rows, "a int, b int")
     stored = S.zorder_cluster(wh, "t", df, columns=("a", "b"), file_count=2)
     assert rows_of_spark(stored) == rows_of_spark(df)
+
+
+def test_compaction_moves_no_row_between_tasks(spark, scratch):
+    spark.range(1000, numPartitions=8).write.parquet(f"{scratch}/many")
+    merged = compacted(spark.read.parquet(f"{scratch}/many").coalesce(8), 1)
+    assert merged.rdd.getNumPartitions() == 1 and "Exchange" not in plan_text(merged)
