@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.operators.layout import compacted, file_ranges, stored_bytes
+from contrail.operators.layout import compacted, file_ranges, sort_count_for, stored_bytes
 from contrail.plans import layout_timings, storage as S
 from contrail.sources import tables
 from contrail.sources.schema import FACT_NAMES, SOURCE_NAMES
@@ -136,3 +136,8 @@ def test_compaction_moves_no_row_between_tasks(spark, scratch):
     spark.range(1000, numPartitions=8).write.parquet(f"{scratch}/many")
     merged = compacted(spark.read.parquet(f"{scratch}/many").coalesce(8), 1)
     assert merged.rdd.getNumPartitions() == 1 and "Exchange" not in plan_text(merged)
+
+
+def test_layouts_are_sorted_in_memory():
+    """Two hundred million rows take few bytes when they are stored, but not in the tasks that sort them."""
+    assert sort_count_for(200_000_000) == 200 and sort_count_for(0) == 1
