@@ -138,6 +138,13 @@ def test_compaction_moves_no_row_between_tasks(spark, scratch):
     assert merged.rdd.getNumPartitions() == 1 and "Exchange" not in plan_text(merged)
 
 
+def test_no_csv_file_grows_with_the_table(spark, sf_small):
+    facts = tables.flights(spark, sf_small)
+    out = S.csv_copy(S.Warehouse(spark, "csv_cases"), "c", facts, max_rows_per_file=1000)
+    sizes = [r["count"] for r in out.groupBy(F.col("_metadata.file_path")).count().collect()]
+    assert sum(sizes) == facts.count() > 1000 >= max(sizes)
+
+
 def test_layouts_are_sorted_in_memory():
     """Two hundred million rows take few bytes when they are stored, but not in the tasks that sort them."""
     assert sort_count_for(200_000_000) == 200 and sort_count_for(0) == 1
