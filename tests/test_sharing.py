@@ -110,3 +110,25 @@ def test_only_files_delivered_again_are_compared(spark, odd_dir, monkeypatch):
     changes = H.fact_change_feed(facts.unionByName(added), t1, t2)
     assert changes.where("source_file = 'new-file' AND _change_type = 'insert'").count() == facts.count()
     assert compared == [0]
+
+
+def test_a_table_is_computed_once_for_all_its_recipients(spark, scratch):
+    """Recipients, one with a blank in the name, are made up for the test; the second export replaces the first."""
+    names = ["a", "b c", "d"]
+    rows = [(0, t(1), "ADD_TABLE", "s", "x", None, True)] + [(i, t(2), "GRANT", "s", None, who, None) for i, who in enumerate(names, 1)]
+    log = spark.createDataFrame(rows, "event_id bigint, event_time timestamp, action string, share_name string, "
+                                      "table_name string, recipient string, with_change_feed boolean")
+    for size in (6, 4):
+        computed = spark.sparkContext.accumulator(0)
+
+        def counted(v, computed=computed):
+            computed.add(1)
+            return v
+
+        contents = {"x": (spark.range(size).select(F.udf(counted, "long")("id").alias("v")), spark.range(size))}
+        manifest = H.publish_to_recipients(spark, log, contents, scratch).collect()
+        assert sorted((r.recipient, r.row_count) for r in manifest) == [(who, size) for who in names]
+        assert computed.value == size
+        for who in names:
+            assert sorted(r.v for r in spark.read.parquet(f"{scratch}/{who}/x/snapshot").collect()) == list(range(size))
+            assert spark.read.parquet(f"{scratch}/{who}/x/changes").count() == size
