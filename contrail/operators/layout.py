@@ -47,17 +47,6 @@ def compacted(df: DataFrame, file_count: int) -> DataFrame:
     return df.coalesce(file_count) if df.rdd.getNumPartitions() >= file_count else df.repartition(file_count)
 
 
-def year_partitioned(df: DataFrame, task_count: int, column: str = "Year") -> DataFrame:
-    """Rows range-partitioned on the partition column plus finer keys.
-
-    Ranging on (Year, Month, DayofMonth) keeps each task to one or two years
-    while splitting a big year over several tasks, so no year (and no NULL
-    year) lands whole on one task.
-    """
-    finer = [c for c in ("Month", "DayofMonth") if c in df.columns]
-    return df.repartitionByRange(task_count, column, *finer)
-
-
 def clustered_by_key(df: DataFrame, key: str, file_count: int) -> DataFrame:
     """Rows range-partitioned and sorted on ``key``: file key ranges never overlap."""
     return df.repartitionByRange(file_count, F.col(key).asc_nulls_first()).sortWithinPartitions(

@@ -148,3 +148,13 @@ def test_no_csv_file_grows_with_the_table(spark, sf_small):
 def test_layouts_are_sorted_in_memory():
     """Two hundred million rows take few bytes when they are stored, but not in the tasks that sort them."""
     assert sort_count_for(200_000_000) == 200 and sort_count_for(0) == 1
+
+
+def test_storing_by_year_moves_no_rows_between_tasks(spark):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    rows = spark.range(0, 300, 1, 3).select((F.col("id") % 2).cast("int").alias("Year"), F.spark_partition_id().alias("task"))
+    stored = S.partition_by_year(S.Warehouse(spark, "year_cases"), "moved", rows, max_rows_per_file=40)
+    files = stored.groupBy(F.col("_metadata.file_path")).agg(F.count_distinct("task").alias("tasks"), F.count(F.lit(1)).alias("rows"))
+    assert [(r.tasks, r.rows) for r in files.orderBy("rows").collect()] == [(1, 10)] * 6 + [(1, 40)] * 6
+    assert spark.conf.get(setting) == before
