@@ -158,3 +158,8 @@ def test_storing_by_year_moves_no_rows_between_tasks(spark):
     files = stored.groupBy(F.col("_metadata.file_path")).agg(F.count_distinct("task").alias("tasks"), F.count(F.lit(1)).alias("rows"))
     assert [(r.tasks, r.rows) for r in files.orderBy("rows").collect()] == [(1, 10)] * 6 + [(1, 40)] * 6
     assert spark.conf.get(setting) == before
+
+
+def test_csv_copies_are_compressed(spark, sf_small):
+    copy = S.csv_copy(S.Warehouse(spark, "csv_cases"), "small", spark.read.parquet(f"{sf_small}/flight_raw.parquet"))
+    assert all(file.endswith(".csv.gz") for file in copy.inputFiles())
