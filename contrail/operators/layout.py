@@ -1,4 +1,4 @@
-"""Physical layouts of a table: compaction, year partitioning, Z-order and key clustering.
+"""Physical layouts of a table: compaction, Z-order and key clustering.
 
 Every layout job rewrites rows without changing their multiset. Rewrites go
 to a new location; the caller switches the table to it only after the
