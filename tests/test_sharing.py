@@ -132,3 +132,25 @@ def test_a_table_is_computed_once_for_all_its_recipients(spark, scratch):
         for who in names:
             assert sorted(r.v for r in spark.read.parquet(f"{scratch}/{who}/x/snapshot").collect()) == list(range(size))
             assert spark.read.parquet(f"{scratch}/{who}/x/changes").count() == size
+
+
+def test_receiver_compares_only_files_that_it_holds_or_that_lose_rows(spark, scratch, monkeypatch):
+    """Made-up change rows: a is held and loses a row, b is new, c is new but a later version takes its row back."""
+    columns = ["FlightNum", "source_file", *H.CLUSTERED_ON]
+
+    def flights(rows, names):
+        return spark.createDataFrame(rows, f"FlightNum int, source_file string{names}").selectExpr("*", "2007 Year", "3 Month", "'AAA' Origin")
+
+    copy = H.SharedCopy(spark, scratch, columns)
+    copy.bootstrap(flights([(1, "a"), (1, "a")], ""))
+    changes = [(1, "a", "delete", 1), (2, "b", "insert", 1), (2, "b", "insert", 2), (3, "c", "insert", 1), (3, "c", "delete", 2)]
+    compared = []
+
+    def apply_changes(held, received, columns):
+        compared.extend(r.source_file for r in received.select("source_file").distinct().collect())
+        return multiset.apply_changes(held, received, columns)
+
+    monkeypatch.setattr(H, "apply_changes", apply_changes)
+    assert copy.apply(flights(changes, ", _change_type string, _commit_version bigint")) == 2
+    assert sorted((r.source_file, r.FlightNum) for r in copy.current().collect()) == [("a", 1), ("b", 2), ("b", 2)]
+    assert sorted(compared) == ["a", "c"]
