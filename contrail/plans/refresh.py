@@ -27,9 +27,10 @@ _LOADED, _LANDED = "0", "1"
 
 
 def _deliveries(rows: DataFrame, time: str, kind: str) -> DataFrame:
-    """(source_file, mark): a mark is the delivery's time and kind as text that sorts like them."""
-    at = F.lpad(F.unix_micros(time).cast("string"), 20, "0")
-    return rows.select("source_file", F.concat(at, F.lit(kind)).alias("mark")).distinct()
+    """(source_file, mark, at, kind) of each delivery: a mark is its time and kind as text that sorts like them."""
+    each = rows.select("source_file", F.col(time).alias("at")).distinct()
+    mark = F.concat(F.lpad(F.unix_micros("at").cast("string"), 20, "0"), F.lit(kind))
+    return each.select("source_file", mark.alias("mark"), "at", F.lit(kind).alias("kind"))
 
 
 class SummaryRefresh:
@@ -51,21 +52,21 @@ class SummaryRefresh:
     def take_in(self, loaded: DataFrame, lines: DataFrame) -> int:
         """Commit the deliveries that are later than what the fact table holds; returns its version."""
         every = _deliveries(loaded, "ingested_at", _LOADED).unionByName(_deliveries(lines, "arrived_at", _LANDED))
-        latest = every.groupBy("source_file").agg(F.max("mark").alias("mark"))
+        latest = every.groupBy("source_file").agg(F.max(F.struct("mark", "at", "kind")).alias("last")).select("source_file", "last.*")
         held = self.facts.current_parts().select("source_file", F.col("mark").alias("held"))
-        new = latest.join(held, "source_file", "left").where("held IS NULL OR mark > held").select("source_file", "mark").persist()
+        new = latest.join(held, "source_file", "left").where("held IS NULL OR mark > held").drop("held").persist()
         version = self.facts.version()
         if not new.isEmpty():
             version += 1
 
             def taken(rows: DataFrame, time: str, kind: str) -> DataFrame:
-                at = F.concat(F.lpad(F.unix_micros(time).cast("string"), 20, "0"), F.lit(kind))
-                return rows.withColumn("mark", at).join(bounded_broadcast(new), ["source_file", "mark"], "left_semi").drop("mark")
+                wanted = new.where(F.col("kind") == kind).select("source_file", F.col("at").alias(time))
+                return rows.join(bounded_broadcast(wanted), ["source_file", time], "left_semi")
 
             landed = taken(lines, "arrived_at", _LANDED)
             malformed_lines(landed).write.mode("overwrite").parquet(f"{self.quarantine}/version={version}")
             rows = taken(loaded, "ingested_at", _LOADED).select(*STORED_COLUMNS).unionByName(parse_lines(landed).select(*STORED_COLUMNS))
-            self.facts.replace(f"deliveries {version}", new, rows, keep_changes=False)
+            self.facts.replace(f"deliveries {version}", new.select("source_file", "mark"), rows, keep_changes=False)
         new.unpersist()
         return version
 
